@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 NO_MARK = dt.datetime(1, 1, 1)
 
 
+def before_all() -> Column:
+    """A time below every representable event time, for "no mark" bounds."""
+    return (F.lit(NO_MARK).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(1).cast("decimal(18,6)") / 1_000_000)).cast("timestamp_ntz")
+
+
 def truncate_to_millis(col: Column | str) -> Column:
     """Drop the microseconds within the millisecond (toward the past)."""
     c = _c(col)
