@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import assert_same_rows, rows_of, sql_rows
+from conftest import assert_same_rows, duck_for, rows_of, sql_rows, tables_dir
 from trailsync.plans import detail, ingest, listing, lookups, replica, replication, trail
 
 UUID = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
@@ -81,10 +81,17 @@ CASES = {
 }
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def table_set(request):
+    folder = tables_dir(request.param)
+    return folder, duck_for(folder)
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(name, spark, duck, sf001):
+def test_query_matches_reference_sql(name, spark, table_set):
+    folder, duck = table_set
     run, sql = CASES[name]
-    df = run(spark, sf001)
+    df = run(spark, folder)
     expected, cols = sql_rows(duck, sql, drop=("uuid",))
     assert [c for c in df.columns if c != "uuid"] == cols
     got = rows_of(df, drop=("uuid",))

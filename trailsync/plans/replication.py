@@ -80,6 +80,13 @@ def high_water_mark(replica: DataFrame, precision: str = US) -> Column:
     return replica.agg(F.max(_instant(precision))).scalar()
 
 
+def newer_rows(batch: DataFrame, replica: DataFrame) -> DataFrame:
+    """Batch rows strictly newer than the replica's mark (every non-NULL row
+    when there is no mark). A row tied with the mark is not stored."""
+    bound = replica.agg(F.coalesce(F.max(EVENT_TIME), before_all())).scalar()
+    return batch.where(F.col(EVENT_TIME) > bound)
+
+
 def newer_than_mark(trail: DataFrame, detail: DataFrame, replica: DataFrame) -> DataFrame:
     """Joined rows strictly newer than the replica's mark (all non-NULL rows
     when the replica has no mark). The bound reaches both scans as a pushed
