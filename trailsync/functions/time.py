@@ -18,7 +18,8 @@ NO_MARK = dt.datetime(1, 1, 1)
 
 def before_all() -> Column:
     """A time below every representable event time, for "no mark" bounds."""
-    return (F.lit(NO_MARK).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(1).cast("decimal(18,6)") / 1_000_000)).cast("timestamp_ntz")
+    one_micro = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit("0.000001").cast("decimal(18,6)"))
+    return (F.lit(NO_MARK).cast("timestamp_ntz") - one_micro).cast("timestamp_ntz")
 
 
 def truncate_to_millis(col: Column | str) -> Column:
@@ -27,7 +28,7 @@ def truncate_to_millis(col: Column | str) -> Column:
     seconds = F.extract(F.lit("SECOND"), c)  # decimal(8,6): seconds with fraction
     micros_in_milli = (seconds * 1_000_000).cast("long") % 1000
     return (
-        c - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (micros_in_milli / 1_000_000).cast("decimal(18,6)"))
+        c - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (micros_in_milli.cast("decimal(18,0)") / 1_000_000).cast("decimal(18,6)"))
     ).cast("timestamp_ntz")
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 _KEY = "_key"
 _SEEN = "_seen"
 _FIRST = "_first"
+_SPREAD = "_spread"
 
 
 def first_per_key(
@@ -30,17 +31,19 @@ def first_per_key(
 
     NULL-key rows pass through untouched, or, with ``null_is_key``, NULL is one
     more key and keeps only its first row.
+
+    One window does both in a single pass: a NULL-key row gets a unique id as
+    a second partition column, so it is alone in its window group and always
+    first. Those rows hash apart instead of piling into one task, and the
+    ``row_number() = 1`` filter still lets Spark cut every other group to one
+    row on the map side.
     """
     keyed = df.withColumn(_KEY, key)
-    w = Window.partitionBy(_KEY).orderBy(*order)
-    if null_is_key:
-        chosen = keyed
-    else:
-        chosen = keyed.where(F.col(_KEY).isNotNull())
-    firsts = chosen.withColumn(_FIRST, F.row_number().over(w)).where(F.col(_FIRST) == 1).drop(_FIRST, _KEY)
-    if null_is_key:
-        return firsts
-    return firsts.unionByName(keyed.where(F.col(_KEY).isNull()).drop(_KEY))
+    spread = F.lit(None).cast("long") if null_is_key else F.when(F.col(_KEY).isNull(), F.monotonically_increasing_id())
+    keyed = keyed.withColumn(_SPREAD, spread)
+    w = Window.partitionBy(_KEY, _SPREAD).orderBy(*order)
+    firsts = keyed.withColumn(_FIRST, F.row_number().over(w)).where(F.col(_FIRST) == 1)
+    return firsts.drop(_FIRST, _KEY, _SPREAD)
 
 
 def keep_unseen(batch: DataFrame, key: Column, seen: DataFrame, seen_key: Column, *, null_safe: bool = False) -> DataFrame:
