@@ -55,6 +55,9 @@ CASES = {
     "append_by_name": (replication.append_by_name, replication.APPEND_BY_NAME_SQL),
     "append_columns_swapped": (replication.append_columns_swapped, replication.APPEND_COLUMNS_SWAPPED_SQL),
     "scan_replica": (replica.scan_replica, replica.SCAN_REPLICA_SQL),
+    "scan_audit_trail": (trail.scan_audit_trail, trail.SCAN_AUDIT_TRAIL_SQL),
+    "scan_audit_detail": (detail.scan_audit_detail, detail.SCAN_AUDIT_DETAIL_SQL),
+    "scan_legacy_trail": (trail.scan_legacy_trail, trail.SCAN_LEGACY_TRAIL_SQL),
     "ensure_replica_table": (replica.ensure_replica_table, replica.ENSURE_REPLICA_TABLE_SQL),
     "distinct_os_usernames": (replica.distinct_os_usernames, replica.DISTINCT_OS_USERNAMES_SQL),
     "distinct_os_usernames_ignore_case": (

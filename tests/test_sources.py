@@ -100,3 +100,17 @@ def test_store_appends_once_and_repair_dedupes(spark, small):
     repaired = spark.read.parquet(target)
     assert repaired.count() == rows.drop("rnum", "rn").distinct().count()
     assert repaired.columns == rows.columns
+
+
+def test_wide_layout_keeps_archive_order_and_types(spark, small):
+    from trailsync.schema import WIDE_COLUMNS, WIDE_SCHEMA
+
+    wide = replication.append_wide(spark, small)
+    assert len(WIDE_COLUMNS) == 105 and wide.columns == WIDE_COLUMNS
+    assert wide.schema == WIDE_SCHEMA
+    joined = replication.attach_sql_text(
+        spark.read.parquet(f"{small}/audit_trail.parquet"), spark.read.parquet(f"{small}/audit_detail.parquet")
+    )
+    assert wide.count() == joined.count()
+    assert wide.where("proxy_sessionid is not null or protocol_message is not null").count() == 0
+    assert wide.select(*joined.columns).exceptAll(joined).count() == 0

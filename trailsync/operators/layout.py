@@ -1,4 +1,4 @@
-"""Shape rows into the two replica layouts."""
+"""Shape rows into the replica layouts and the wide archive layout."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailsync.functions.text import clean_sql_text
-from trailsync.schema import SQL_TEXT, TRAIL_COLUMNS
+from trailsync.schema import SQL_TEXT, TRAIL_COLUMNS, WIDE_SCHEMA
 
 
 def _int_or_null(df: DataFrame, name: str | None) -> Column:
@@ -43,3 +43,15 @@ def append_layout(rows: DataFrame, rnum: str | None = None, rn: str | None = Non
         _int_or_null(rows, rnum).alias("rnum"),
         _int_or_null(rows, rn).alias("rn"),
     )
+
+
+def wide_layout(rows: DataFrame) -> DataFrame:
+    """Rows in the 105-column archive layout, in archive order.
+
+    Columns the rows lack are added as typed NULLs by name, the way an insert
+    that lists only some columns leaves the others empty.
+    """
+    empty = rows.sparkSession.createDataFrame([], WIDE_SCHEMA)
+    known = [c for c in rows.columns if c in WIDE_SCHEMA.fieldNames()]
+    shaped = empty.unionByName(rows.select(*known), allowMissingColumns=True)
+    return shaped.select(*WIDE_SCHEMA.fieldNames())

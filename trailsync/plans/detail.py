@@ -19,6 +19,12 @@ def _detail(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "audit_detail")
 
 
+def scan_audit_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw records pruned to the join keys and the SQL text: only these
+    three columns are read from the files."""
+    return _detail(spark, folder).select("sessionid", "event_timestamp", SQL_TEXT)
+
+
 def clean_sql_text(spark: SparkSession, folder: str) -> DataFrame:
     """SQL text as the append replica stores it: NUL to '?', no space after UNLOCK."""
     return with_text(_detail(spark, folder), text.clean_sql_text(SQL_TEXT))
@@ -46,6 +52,8 @@ _WS = (
 
 _OTHER = "audit_type, sessionid, os_username, os_user, userhost, dbusername, action_name, event_timestamp"
 
+SCAN_AUDIT_DETAIL_SQL = "SELECT sessionid, event_timestamp, sql_text FROM audit_detail"
+
 REPLACE_NUL_SQL = f"SELECT {_OTHER}, replace(sql_text, chr(0), '?') AS sql_text FROM audit_detail"
 
 STRIP_AFTER_UNLOCK_SQL = f"""

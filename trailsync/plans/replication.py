@@ -24,7 +24,7 @@ from trailsync.functions.time import before_all, minus_hours, truncate_to_millis
 from trailsync.operators import conform as conform_ops
 from trailsync.operators.dedup import first_per_key, keep_unseen, new_per_key
 from trailsync.operators.enrich import attach_sql_text
-from trailsync.operators.layout import append_layout, keyed_layout
+from trailsync.operators.layout import append_layout, keyed_layout, wide_layout
 from trailsync.operators.ordering import joined_order
 from trailsync.plans.listing import (
     JOINED_ORDER_SQL,
@@ -266,6 +266,12 @@ def append_columns_swapped(spark: SparkSession, folder: str, page: int = 2) -> D
     return append_layout(_page(spark, folder, page), rnum="rn", rn="rnum")
 
 
+def append_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """Every joined event in the 105-column archive layout, ready to append to
+    the wide archive; columns the trail does not carry are NULL."""
+    return wide_layout(_joined(spark, folder))
+
+
 # ---------------------------------------------------------- reference SQL
 
 _TRAIL_LIST = ", ".join(TRAIL_COLUMNS)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from trailsync.functions.time import truncate_to_millis as millis
 from trailsync.operators.conform import conform
-from trailsync.schema import TRAIL_COLUMNS
-from trailsync.sources.tables import read_table
+from trailsync.schema import LEGACY_SCHEMA, TRAIL_COLUMNS, TRAIL_SCHEMA
+from trailsync.sources.tables import read_table, read_typed, table_path
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -20,6 +20,16 @@ def _trail(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "audit_trail")
 
 
+def scan_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit trail with its 20 declared columns; any other layout fails."""
+    return read_typed(spark, table_path(folder, "audit_trail"), TRAIL_SCHEMA)
+
+
+def scan_legacy_trail(spark: SparkSession, folder: str) -> DataFrame:
+    """The older trail format with its 8 declared columns."""
+    return read_typed(spark, table_path(folder, "legacy_trail"), LEGACY_SCHEMA)
+
+
 def truncate_to_millis(spark: SparkSession, folder: str) -> DataFrame:
     """Event times (local and UTC) reduced to whole milliseconds."""
     trail = _trail(spark, folder)
@@ -50,6 +60,10 @@ def project_full_from_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 _TRAIL_LIST = ", ".join(TRAIL_COLUMNS)
 
+SCAN_AUDIT_TRAIL_SQL = "SELECT * FROM audit_trail"
+
+SCAN_LEGACY_TRAIL_SQL = "SELECT * FROM legacy_trail"
+
 TRUNCATE_TO_MILLIS_SQL = """
 SELECT * REPLACE (
   date_trunc('millisecond', event_timestamp) AS event_timestamp,
