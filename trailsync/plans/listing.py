@@ -198,8 +198,8 @@ def serve_page_requests(spark: SparkSession, folder: str) -> DataFrame:
     requests = read_table(spark, folder, "page_requests")
     valid = (
         requests.where(page_reason("page").isNull())
-        .select("request_id", page_number("page").alias("page"))
         .dropDuplicates(["request_id", "page"])
+        .select("request_id", page_number("page").alias("page"))
     )
     deepest = valid.agg(F.max("page")).first()[0]
     if deepest is None:
@@ -351,11 +351,12 @@ SELECT request_id, page, requested_at, reason FROM (
 
 # Every valid request answered with its page of the listing.
 SERVE_PAGE_REQUESTS_SQL = f"""
-WITH valid AS (
-  SELECT DISTINCT request_id,
+WITH retried AS (SELECT DISTINCT request_id, page FROM page_requests),
+valid AS (
+  SELECT request_id,
     CASE WHEN page IS NULL OR page = '' THEN 1
          ELSE TRY_CAST(ltrim(page, '+') AS INTEGER) END AS page
-  FROM page_requests
+  FROM retried
   WHERE page IS NULL OR page = ''
      OR (regexp_full_match(page, '[+-]?[0-9]+') AND NOT starts_with(page, '-')
          AND ltrim(ltrim(page, '+'), '0') <> ''
