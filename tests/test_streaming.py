@@ -20,7 +20,7 @@ from trailsync.streaming.replication import (
     INSTANT_POLICY,
     NEWER_POLICY,
     SESSION_POLICY,
-    _LAYOUT,
+    LAYOUTS,
     current_page,
     run_to_end,
     start_latest_page,
@@ -70,7 +70,7 @@ def run(spark, tables, arrivals, policy, replica=None, parts=range(PARTS), work=
     deliver(arrivals, watched, parts)
     q = start_sync(spark, watched, detail, f"{work}/rows", f"{work}/ckpt", policy, replica=replica, files_per_trigger=1)
     run_to_end(q)
-    return work, stored_rows(spark, f"{work}/rows", _LAYOUT[policy])
+    return work, stored_rows(spark, f"{work}/rows", LAYOUTS[policy])
 
 
 def test_session_stream_law(spark, tables, arrivals):

@@ -20,7 +20,7 @@ from trailsync.streaming.replication import (
     INSTANT_POLICY,
     NEWER_POLICY,
     SESSION_POLICY,
-    _LAYOUT,
+    LAYOUTS,
     current_page,
     run_to_end,
     start_latest_page,
@@ -47,7 +47,7 @@ def _synced(spark: SparkSession, folder: str, name: str, policy: str, replica: s
     )
     run_to_end(query)
     columns = KEYED_REPLICA_COLUMNS if policy in (SESSION_POLICY, INSTANT_POLICY) else APPEND_REPLICA_COLUMNS
-    return stored_rows(spark, f"{work}/rows", _LAYOUT[policy]).select(*columns)
+    return stored_rows(spark, f"{work}/rows", LAYOUTS[policy]).select(*columns)
 
 
 def stream_sync_by_session(spark: SparkSession, folder: str) -> DataFrame:

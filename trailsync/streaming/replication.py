@@ -40,7 +40,7 @@ INSTANT_POLICY = "instant"
 APPEND_POLICY = "append"
 NEWER_POLICY = "newer"
 
-_LAYOUT = {
+LAYOUTS = {
     SESSION_POLICY: KEYED_REPLICA_SCHEMA,
     INSTANT_POLICY: KEYED_REPLICA_SCHEMA,
     APPEND_POLICY: APPEND_REPLICA_SCHEMA,
@@ -130,7 +130,7 @@ def start_sync(
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available, then stop).
     """
-    schema = _LAYOUT[policy]
+    schema = LAYOUTS[policy]
     _prepare_target(spark, target, schema)
     columns = schema.fieldNames()
 
@@ -139,9 +139,10 @@ def start_sync(
         earlier = stored_rows(spark, target, schema).where(F.col(BATCH) != batch_id).select(*columns)
         state = earlier if replica is None else replica.select(*columns).unionByName(earlier)
         rows = rows_for_batch(policy, joined, state).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        # Fixed before writing: the state above reads the table being written,
-        # and UUIDs must not be drawn again by a second evaluation.
-        overwrite_partitions(rows.checkpoint(eager=True), target, [BATCH])
+        # One write evaluates the rows once, so each UUID is drawn once. The
+        # state reads only other batches' partitions, and the new partition is
+        # committed when the write ends, so reading and writing one table is safe.
+        overwrite_partitions(rows, target, [BATCH])
 
     stream = trail_stream(spark, source, files_per_trigger)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
@@ -178,7 +179,7 @@ def start_latest_page(
         seen = joined.unionByName(previous)
         page = rank_range(seen, joined_order(seen), 1, size)
         page = page.select(*PAGE_COLUMNS[:-1], F.col("rn").alias("rnum"), F.lit(batch_id).cast("long").alias(BATCH))
-        overwrite_partitions(page.checkpoint(eager=True), target, [BATCH])
+        overwrite_partitions(page, target, [BATCH])
 
     stream = trail_stream(spark, source, files_per_trigger)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
