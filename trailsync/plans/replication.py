@@ -17,7 +17,7 @@ replica's layout; ``store`` materializes and appends them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsync.functions.time import before_all, minus_hours, truncate_to_millis
@@ -100,9 +100,8 @@ def gate_batch(batch: DataFrame, replica: DataFrame, precision: str = US) -> Dat
     """All of a bounded batch if its oldest event is strictly newer than the
     replica's mark, else nothing; nothing when either bound is missing."""
     mark = high_water_mark(replica, precision)
-    # The batch is one page, so a window over all of it stays small.
-    oldest = F.min(_instant(precision)).over(Window.partitionBy())
-    return batch.withColumn("_oldest", oldest).where(F.col("_oldest") > mark).drop("_oldest")
+    oldest = batch.agg(F.min(_instant(precision))).scalar()
+    return batch.where(oldest > mark)
 
 
 def conformed_by_session(batch: DataFrame, replica: DataFrame) -> tuple[DataFrame, DataFrame]:
