@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from trailsync.operators.enrich import attach_sql_text
 from trailsync.operators.layout import keyed_layout

@@ -19,7 +19,7 @@ from trailsync.operators.ordering import joined_order
 from trailsync.operators.paging import rank_all
 from trailsync.plans import replication as R
 from trailsync.plans.listing import listing_page
-from trailsync.schema import KEYED_REPLICA_SCHEMA, TRAIL_COLUMNS, TRAIL_SCHEMA
+from trailsync.schema import TRAIL_COLUMNS, TRAIL_SCHEMA
 
 BASE = dt.datetime(2026, 3, 1, 12, 0, 0)
 

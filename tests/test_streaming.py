@@ -13,7 +13,7 @@ from conftest import tables_dir
 from trailsync.operators.enrich import attach_sql_text
 from trailsync.plans import replication as R
 from trailsync.plans.listing import listing_page
-from trailsync.schema import APPEND_REPLICA_COLUMNS, KEYED_REPLICA_COLUMNS, TRAIL_COLUMNS
+from trailsync.schema import APPEND_REPLICA_COLUMNS, TRAIL_COLUMNS
 from trailsync.streaming import landing
 from trailsync.streaming.replication import (
     APPEND_POLICY,

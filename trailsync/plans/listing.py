@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trailsync.functions.requests import page_number, page_reason
 from trailsync.functions.time import on_day
@@ -28,7 +29,7 @@ from trailsync.operators.paging import (
     rank_range,
     storage_page,
 )
-from trailsync.schema import DETAIL_COLUMNS, EVENT_TIME, SQL_TEXT, TRAIL_COLUMNS
+from trailsync.schema import EVENT_TIME, PAGE_COLUMNS, SQL_TEXT, TRAIL_COLUMNS, TRAIL_SCHEMA
 from trailsync.sources.json_export import as_json
 from trailsync.sources.tables import read_table
 
@@ -38,6 +39,13 @@ PAGE_SIZE = 100
 # requests at once; the bound is on rows, so its size does not grow with data.
 BROADCAST_LISTING_ROWS = 10_000
 
+# Answered page requests: the request, then its page of the listing.
+SERVED_SCHEMA = T.StructType(
+    [T.StructField("request_id", T.LongType()), T.StructField("page", T.IntegerType())]
+    + TRAIL_SCHEMA.fields
+    + [T.StructField(c, T.StringType() if c == SQL_TEXT else T.IntegerType()) for c in PAGE_COLUMNS[20:]]
+)
+
 
 def trail_of(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "audit_trail")
@@ -220,18 +228,7 @@ def serve_page_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _empty_served(spark: SparkSession) -> DataFrame:
-    cols = ", ".join(
-        ["request_id bigint", "page int"]
-        + [f"{c} {t}" for c, t in _trail_types()]
-        + ["sql_text string", "rn int", "rnum int"]
-    )
-    return spark.createDataFrame([], cols)
-
-
-def _trail_types():
-    from trailsync.schema import TRAIL_SCHEMA
-
-    return [(f.name, f.dataType.simpleString()) for f in TRAIL_SCHEMA.fields]
+    return spark.createDataFrame([], SERVED_SCHEMA)
 
 
 # ---------------------------------------------------------- reference SQL

@@ -34,7 +34,7 @@ from trailsync.plans.listing import (
     listing_page,
     trail_of,
 )
-from trailsync.schema import EVENT_TIME, SESSION, SQL_TEXT, TRAIL_COLUMNS
+from trailsync.schema import EVENT_TIME, SESSION, TRAIL_COLUMNS
 from trailsync.sources.tables import append, read_table
 
 US = "us"
