@@ -103,3 +103,37 @@ def test_results_do_not_depend_on_partitioning(spark):
         page = listing_page(t, d, 2)
         outputs.append((sorted(map(repr, rows.collect())), sorted(map(repr, page.collect()))))
     assert outputs[0] == outputs[1]
+
+
+def test_deep_pages_use_the_whole_table_rank(spark, monkeypatch):
+    from trailsync.operators import paging
+    from trailsync.plans import listing
+
+    folder = tables_dir("sf0.001")
+    trail = spark.read.parquet(f"{folder}/audit_trail.parquet")
+    detail = spark.read.parquet(f"{folder}/audit_detail.parquet")
+    shallow = sorted(map(repr, listing_page(trail, detail, 3, size=40).collect()))
+    monkeypatch.setattr(paging, "MAX_TOP_K", 50)
+    monkeypatch.setattr(listing, "MAX_TOP_K", 50)
+    deep = sorted(map(repr, listing_page(trail, detail, 3, size=40).collect()))
+    assert deep == shallow and len(deep) == 40
+
+
+def test_request_log_without_valid_pages(spark, tmp_path):
+    import os
+
+    from trailsync.plans import listing
+
+    folder = tables_dir("sf0.001")
+    for name in ("audit_trail", "audit_detail"):
+        os.symlink(f"{folder}/{name}.parquet", tmp_path / f"{name}.parquet")
+    # Made-up requests, every page text unusable.
+    requests = spark.createDataFrame(
+        [(1, "0", BASE), (2, "abc", BASE), (3, "-4", BASE), (4, "99999999999", BASE)],
+        "request_id bigint, page string, requested_at timestamp_ntz",
+    )
+    requests.write.parquet(str(tmp_path / "page_requests.parquet"))
+    served = listing.serve_page_requests(spark, str(tmp_path))
+    assert served.count() == 0 and served.schema == listing.SERVED_SCHEMA
+    reasons = sorted(r.reason for r in listing.invalid_page_requests(spark, str(tmp_path)).collect())
+    assert reasons == ["below_one", "below_one", "not_integer", "too_large"]

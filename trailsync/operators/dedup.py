@@ -46,6 +46,23 @@ def first_per_key(
     return firsts.drop(_FIRST, _KEY, _SPREAD)
 
 
+def leaders_per_key(
+    df: DataFrame, key: Column, prefix: Sequence[Column], *, null_is_key: bool = False
+) -> DataFrame:
+    """Rows that tie for first place within their key on the ``prefix`` of an
+    order (``rank() = 1``), NULL keys each kept, as in ``first_per_key``.
+
+    When later rows can only be told apart by columns a join adds, these
+    leaders are the only rows whose joined rows can come first, so the join
+    needs no other row. Spark limits the rank on the map side as well.
+    """
+    keyed = df.withColumn(_KEY, key)
+    spread = F.lit(None).cast("long") if null_is_key else F.when(F.col(_KEY).isNull(), F.monotonically_increasing_id())
+    keyed = keyed.withColumn(_SPREAD, spread)
+    w = Window.partitionBy(_KEY, _SPREAD).orderBy(*prefix)
+    return keyed.withColumn(_FIRST, F.rank().over(w)).where(F.col(_FIRST) == 1).drop(_FIRST, _KEY, _SPREAD)
+
+
 def keep_unseen(batch: DataFrame, key: Column, seen: DataFrame, seen_key: Column, *, null_safe: bool = False) -> DataFrame:
     """Batch rows whose key equals no key of ``seen``.
 

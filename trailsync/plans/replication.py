@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from trailsync.functions.time import before_all, minus_hours, truncate_to_millis
 from trailsync.operators import conform as conform_ops
-from trailsync.operators.dedup import first_per_key, keep_unseen, new_per_key
+from trailsync.operators.dedup import first_per_key, keep_unseen, leaders_per_key, new_per_key
 from trailsync.operators.enrich import attach_sql_text
 from trailsync.operators.layout import append_layout, keyed_layout, wide_layout
-from trailsync.operators.ordering import joined_order
+from trailsync.operators.ordering import entry_number, joined_order
 from trailsync.plans.listing import (
     JOINED_ORDER_SQL,
     JOINED_ROWS_SQL,
@@ -75,6 +75,42 @@ def by_instant(batch: DataFrame, replica: DataFrame, precision: str = US) -> Dat
     return new_per_key(batch, replica, key, joined_order(batch))
 
 
+def _key_of(key: str, precision: str = US) -> Column:
+    return F.col(SESSION) if key == SESSION else _instant(precision)
+
+
+def first_new_per_key(
+    trail: DataFrame,
+    detail: DataFrame,
+    key: str,
+    replica: DataFrame | None = None,
+    *,
+    precision: str = US,
+    null_safe: bool = False,
+) -> DataFrame:
+    """``new_per_key`` over the joined trail, joining only the rows that can win.
+
+    ORDER compares event time, entry number and session before the SQL text,
+    so a key's first joined row comes from the trail rows leading that key on
+    those three. Only the leaders of keys the replica lacks are joined to
+    their records; NULL keys never match a record, so they join to nothing
+    and pass as before. The result equals ``new_per_key`` (or
+    ``first_per_key`` without a replica) applied to all joined rows, while
+    the join sees about one trail row per key instead of every event.
+    """
+    k = _key_of(key, precision)
+    prefix = [
+        F.col(EVENT_TIME).desc_nulls_first(),
+        entry_number().desc_nulls_last(),
+        F.col(SESSION).asc_nulls_last(),
+    ]
+    leaders = leaders_per_key(trail, k, prefix, null_is_key=null_safe)
+    if replica is not None:
+        leaders = keep_unseen(leaders, k, replica, k, null_safe=null_safe)
+    joined = attach_sql_text(leaders, detail)
+    return first_per_key(joined, k, joined_order(joined), null_is_key=null_safe)
+
+
 def high_water_mark(replica: DataFrame, precision: str = US) -> Column:
     """Scalar subquery: the replica's newest event time, NULL when it has none."""
     return replica.agg(F.max(_instant(precision))).scalar()
@@ -143,40 +179,42 @@ def _appended(spark: SparkSession, folder: str) -> DataFrame:
 
 def anti_join_session(spark: SparkSession, folder: str) -> DataFrame:
     """Joined events whose session the keyed replica does not hold."""
-    return unseen_sessions(_joined(spark, folder), _keyed(spark, folder))
+    # The test reads only the session, so unseen events are found before the join.
+    return attach_sql_text(unseen_sessions(trail_of(spark, folder), _keyed(spark, folder)), detail_of(spark, folder))
 
 
 def anti_join_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Joined events whose event time the keyed replica does not hold."""
-    return unseen_instants(_joined(spark, folder), _keyed(spark, folder))
+    return attach_sql_text(unseen_instants(trail_of(spark, folder), _keyed(spark, folder)), detail_of(spark, folder))
 
 
 def first_per_session(spark: SparkSession, folder: str) -> DataFrame:
     """The newest joined event of every session; NULL sessions pass through."""
-    joined = _joined(spark, folder)
-    return first_per_key(joined, F.col(SESSION), joined_order(joined))
+    return first_new_per_key(trail_of(spark, folder), detail_of(spark, folder), SESSION)
 
 
 def first_per_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """The first joined event of every event time; NULL times pass through."""
-    joined = _joined(spark, folder)
-    return first_per_key(joined, F.col(EVENT_TIME), joined_order(joined))
+    return first_new_per_key(trail_of(spark, folder), detail_of(spark, folder), EVENT_TIME)
 
 
 def sync_by_session(spark: SparkSession, folder: str) -> DataFrame:
     """All joined events: one row per session the keyed replica lacks."""
-    return keyed_layout(by_session(_joined(spark, folder), _keyed(spark, folder)))
+    rows = first_new_per_key(trail_of(spark, folder), detail_of(spark, folder), SESSION, _keyed(spark, folder))
+    return keyed_layout(rows)
 
 
 def sync_by_session_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """As ``sync_by_session``, NULL counting as one more session."""
-    return keyed_layout(by_session(_joined(spark, folder), _keyed(spark, folder), null_safe=True))
+    trail, detail = trail_of(spark, folder), detail_of(spark, folder)
+    return keyed_layout(first_new_per_key(trail, detail, SESSION, _keyed(spark, folder), null_safe=True))
 
 
 def sync_by_session_conformed(spark: SparkSession, folder: str) -> DataFrame:
     """Session sync of the rows that fit the replica's columns."""
-    rows, _ = conformed_by_session(_joined(spark, folder), _keyed(spark, folder))
-    return keyed_layout(rows)
+    # Widths are checked on trail columns only, so rows are set aside before the join.
+    accepted, _ = conform_ops.conform(trail_of(spark, folder))
+    return keyed_layout(first_new_per_key(accepted, detail_of(spark, folder), SESSION, _keyed(spark, folder)))
 
 
 def sync_by_session_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,12 +230,14 @@ def poll_sync_by_session(spark: SparkSession, folder: str) -> DataFrame:
 
 def sync_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """All joined events: one row per event time the keyed replica lacks."""
-    return keyed_layout(by_instant(_joined(spark, folder), _keyed(spark, folder)))
+    rows = first_new_per_key(trail_of(spark, folder), detail_of(spark, folder), EVENT_TIME, _keyed(spark, folder))
+    return keyed_layout(rows)
 
 
 def sync_by_timestamp_ms(spark: SparkSession, folder: str) -> DataFrame:
     """As ``sync_by_timestamp``, comparing times at millisecond precision."""
-    return keyed_layout(by_instant(_joined(spark, folder), _keyed(spark, folder), precision=MS))
+    trail, detail = trail_of(spark, folder), detail_of(spark, folder)
+    return keyed_layout(first_new_per_key(trail, detail, EVENT_TIME, _keyed(spark, folder), precision=MS))
 
 
 def poll_sync_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,8 +258,7 @@ def incremental_sync_by_timestamp(spark: SparkSession, folder: str, look_back_ho
         since = minus_hours(F.lit(mark).cast("timestamp_ntz"), look_back_hours)
         recent = F.col(EVENT_TIME) > since
         trail, detail, replica = trail.where(recent), detail.where(recent), replica.where(recent)
-    joined = attach_sql_text(trail, detail)
-    return keyed_layout(by_instant(joined, replica))
+    return keyed_layout(first_new_per_key(trail, detail, EVENT_TIME, replica))
 
 
 def sync_append_all(spark: SparkSession, folder: str) -> DataFrame:
