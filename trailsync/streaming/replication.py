@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from trailsync.functions.time import before_all
 from trailsync.operators.enrich import attach_sql_text
 from trailsync.operators.layout import append_layout, keyed_layout
 from trailsync.operators.ordering import joined_order
@@ -27,6 +26,7 @@ from trailsync.schema import (
     EVENT_TIME,
     KEYED_REPLICA_SCHEMA,
     PAGE_COLUMNS,
+    SESSION,
     SQL_TEXT,
     TRAIL_COLUMNS,
     TRAIL_SCHEMA,
@@ -97,17 +97,20 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def rows_for_batch(policy: str, joined: DataFrame, state: DataFrame) -> DataFrame:
-    """The rows one micro-batch stores under ``policy``, given the replica state."""
+def rows_for_batch(policy: str, trail: DataFrame, detail: DataFrame, state: DataFrame) -> DataFrame:
+    """The rows one micro-batch of trail events stores under ``policy``.
+
+    Keyed policies join only the leading rows of unseen keys, and the
+    high-water-mark policy filters by the mark before joining.
+    """
     if policy == SESSION_POLICY:
-        return keyed_layout(policies.by_session(joined, state))
+        return keyed_layout(policies.first_new_per_key(trail, detail, SESSION, state))
     if policy == INSTANT_POLICY:
-        return keyed_layout(policies.by_instant(joined, state))
+        return keyed_layout(policies.first_new_per_key(trail, detail, EVENT_TIME, state))
     if policy == APPEND_POLICY:
-        return append_layout(joined)
+        return append_layout(attach_sql_text(trail, detail))
     if policy == NEWER_POLICY:
-        bound = state.agg(F.coalesce(F.max(EVENT_TIME), before_all())).scalar()
-        return append_layout(joined.where(F.col(EVENT_TIME) > bound))
+        return append_layout(policies.newer_than_mark(trail, detail, state))
     raise ValueError(f"unknown policy {policy!r}")
 
 
@@ -135,10 +138,9 @@ def start_sync(
     columns = schema.fieldNames()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        joined = attach_sql_text(batch, detail)
         earlier = stored_rows(spark, target, schema).where(F.col(BATCH) != batch_id).select(*columns)
         state = earlier if replica is None else replica.select(*columns).unionByName(earlier)
-        rows = rows_for_batch(policy, joined, state).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        rows = rows_for_batch(policy, batch, detail, state).withColumn(BATCH, F.lit(batch_id).cast("long"))
         # One write evaluates the rows once, so each UUID is drawn once. The
         # state reads only other batches' partitions, and the new partition is
         # committed when the write ends, so reading and writing one table is safe.
