@@ -114,3 +114,17 @@ def test_wide_layout_keeps_archive_order_and_types(spark, small):
     assert wide.count() == joined.count()
     assert wide.where("proxy_sessionid is not null or protocol_message is not null").count() == 0
     assert wide.select(*joined.columns).exceptAll(joined).count() == 0
+
+
+def test_pages_of_a_landed_trail_prune_day_partitions(spark, small, capsys):
+    target = os.path.join(scratch("landed"), "trail")
+    landed = ingest.ingest_audit_trail(spark, small, target)
+    trail = spark.read.parquet(f"{small}/audit_trail.parquet")
+    detail = spark.read.parquet(f"{small}/audit_detail.parquet")
+    from_landed = listing.listing_page(landed, detail, 1)
+    assert sorted(map(repr, from_landed.collect())) == sorted(map(repr, listing.listing_page(trail, detail, 1).collect()))
+    capsys.readouterr()
+    from_landed.explain()
+    plan = capsys.readouterr().out
+    partition_filters = [line for line in plan.splitlines() if "PartitionFilters: [" in line]
+    assert any("event_date" in line.split("PartitionFilters: [")[1] for line in partition_filters)

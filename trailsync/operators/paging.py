@@ -73,6 +73,18 @@ def newest_time_bound(df: DataFrame, k: int, time_col: str = EVENT_TIME) -> Colu
     return kth.agg(F.coalesce(F.max(time_col), F.lit(NO_MARK).cast("timestamp_ntz"))).scalar()
 
 
+def at_or_after(df: DataFrame, bound: Column, time_col: str = EVENT_TIME, date_col: str = "event_date") -> DataFrame:
+    """Rows whose time is NULL or at or after ``bound``.
+
+    On a table partitioned by the event date, the same bound also prunes
+    whole date partitions, so older days are never listed or opened.
+    """
+    kept = df.where(F.col(time_col).isNull() | (F.col(time_col) >= bound))
+    if date_col in df.columns:
+        kept = kept.where(F.col(date_col).isNull() | (F.col(date_col) >= F.to_date(bound)))
+    return kept
+
+
 def page_bounds(page: int, size: int, growing: bool = False) -> tuple[int, int]:
     """First and last rank of a page.
 

@@ -22,6 +22,7 @@ from trailsync.operators import enrich
 from trailsync.operators.ordering import joined_order, order_of
 from trailsync.operators.paging import (
     MAX_TOP_K,
+    at_or_after,
     check_page,
     newest_time_bound,
     page_bounds,
@@ -67,7 +68,7 @@ def listing(trail: DataFrame, detail: DataFrame, first: int = 1, last: int | Non
     """
     if last is not None and last <= MAX_TOP_K:
         bound = newest_time_bound(trail, last)
-        trail = trail.where(F.col(EVENT_TIME).isNull() | (F.col(EVENT_TIME) >= bound))
+        trail = at_or_after(trail, bound)
         detail = detail.where(F.col(EVENT_TIME) >= bound)
     joined = enrich.attach_sql_text(trail, detail)
     if last is None:
@@ -96,7 +97,7 @@ def trail_page(trail: DataFrame, page: int = 1, size: int = PAGE_SIZE, running:
     """
     first, last = page_bounds(page, size)
     bound = newest_time_bound(trail, last)
-    newest = trail.where(F.col(EVENT_TIME).isNull() | (F.col(EVENT_TIME) >= bound))
+    newest = at_or_after(trail, bound).select(*TRAIL_COLUMNS)
     rows = rank_range(newest, order_of(newest), first, last)
     if running:
         return rows.withColumnRenamed("rn", "rnum")
