@@ -163,3 +163,14 @@ def test_distinct_users_and_landing(spark, tables, arrivals):
     users = landing.users_seen(spark, f"{work}/users")
     assert users.count() == trail.select("os_username").distinct().count()
     assert users.where("os_username is null").count() == 1
+
+
+def test_stream_rejects_a_retyped_trail(spark, tables):
+    from trailsync.sources.tables import SchemaMismatch
+    from trailsync.streaming.replication import trail_stream
+
+    _, trail, _ = tables
+    watched = tempfile.mkdtemp(prefix="trailsync-retyped-")
+    trail.withColumn("return_code", F.col("return_code").cast("long")).write.mode("overwrite").parquet(watched)
+    with pytest.raises(SchemaMismatch):
+        trail_stream(spark, watched)

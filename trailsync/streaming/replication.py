@@ -11,6 +11,7 @@ makes a restarted query resume after the last committed micro-batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,7 +68,10 @@ def trail_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     Files already present are checked against the declared schema, so a
     missing or retyped column fails the job instead of reading as NULL.
     """
-    existing = spark.read.parquet(source) if _has_files(spark, source) else None
+    try:
+        existing = spark.read.parquet(source)
+    except AnalysisException:
+        existing = None  # no files have arrived yet
     if existing is not None:
         check_schema(existing, TRAIL_SCHEMA, source)
     reader = spark.readStream.schema(TRAIL_SCHEMA)
@@ -76,14 +80,6 @@ def trail_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     return reader.parquet(source)
 
 
-def _has_files(spark: SparkSession, source: str) -> bool:
-    try:
-        spark.read.parquet(source).schema
-        return True
-    except Exception:
-        return False
-
-
 def stored_rows(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """Everything a stream has stored at ``target``, with its ``batch_id``."""
     return spark.read.schema(with_batch(schema)).parquet(target)
