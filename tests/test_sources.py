@@ -128,3 +128,20 @@ def test_pages_of_a_landed_trail_prune_day_partitions(spark, small, capsys):
     plan = capsys.readouterr().out
     partition_filters = [line for line in plan.splitlines() if "PartitionFilters: [" in line]
     assert any("event_date" in line.split("PartitionFilters: [")[1] for line in partition_filters)
+
+
+def test_rerun_after_store_yields_only_null_sessions(spark, small):
+    folder = scratch("rerun")
+    for name in ("audit_trail", "audit_detail"):
+        os.symlink(f"{small}/{name}.parquet", os.path.join(folder, f"{name}.parquet"))
+    replica_path = os.path.join(folder, "replica_keyed.parquet")
+    spark.read.parquet(f"{small}/replica_keyed.parquet").write.parquet(replica_path)
+    first = replication.sync_by_session(spark, folder)
+    stored = replication.store(first, replica_path)
+    nulls = first.where("sessionid is null").count()
+    assert stored > nulls > 0
+    again = replication.sync_by_session(spark, folder)
+    assert again.count() == nulls and again.where("sessionid is not null").count() == 0
+    instants = replication.sync_by_timestamp(spark, folder)
+    replication.store(instants, replica_path)
+    assert replication.sync_by_timestamp(spark, folder).count() == 0
