@@ -245,20 +245,29 @@ def poll_sync_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     return keyed_layout(by_instant(_page(spark, folder), _keyed(spark, folder)), rnum="rnum")
 
 
-def incremental_sync_by_timestamp(spark: SparkSession, folder: str, look_back_hours: int = 1) -> DataFrame:
-    """Instant-keyed sync that reads only events after the mark minus a look-back.
+def incremental_by_instant(
+    trail: DataFrame, detail: DataFrame, replica: DataFrame, look_back_hours: int = 1
+) -> DataFrame:
+    """Instant-keyed rows to store, reading only events after the replica's
+    mark minus a look-back.
 
-    The mark is fetched first, so the time bound is a literal that a parquet
-    or JDBC source applies while reading.
+    The mark is fetched first, so the time bound is a literal: a parquet scan
+    skips older row groups and a JDBC source adds it to its ``WHERE`` clause,
+    which is how a live database is polled incrementally. Late events inside
+    the look-back are still compared with what the replica holds.
     """
-    replica = _keyed(spark, folder)
     mark = replica.agg(F.max(EVENT_TIME)).first()[0]
-    trail, detail = trail_of(spark, folder), detail_of(spark, folder)
     if mark is not None:
         since = minus_hours(F.lit(mark).cast("timestamp_ntz"), look_back_hours)
         recent = F.col(EVENT_TIME) > since
         trail, detail, replica = trail.where(recent), detail.where(recent), replica.where(recent)
-    return keyed_layout(first_new_per_key(trail, detail, EVENT_TIME, replica))
+    return first_new_per_key(trail, detail, EVENT_TIME, replica)
+
+
+def incremental_sync_by_timestamp(spark: SparkSession, folder: str, look_back_hours: int = 1) -> DataFrame:
+    """Incremental instant-keyed sync of a tables folder, in the keyed layout."""
+    rows = incremental_by_instant(trail_of(spark, folder), detail_of(spark, folder), _keyed(spark, folder), look_back_hours)
+    return keyed_layout(rows)
 
 
 def sync_append_all(spark: SparkSession, folder: str) -> DataFrame:
