@@ -1,4 +1,7 @@
-"""Column expressions on hand-picked values, evaluated by Spark."""
+"""Column expressions on hand-picked values, evaluated by Spark.
+
+The SQL texts, timestamps and page texts below are made up for these tests.
+"""
 
 from __future__ import annotations
 
@@ -138,3 +141,22 @@ def test_page_validation(spark):
     texts = [p for p, _, _ in PAGES]
     assert apply(spark, texts, page_reason) == [r for _, r, _ in PAGES]
     assert apply(spark, texts, page_number) == [n for _, _, n in PAGES]
+
+
+def test_literals_and_bounds_ignore_session_zone(spark):
+    from conftest import tables_dir
+    from trailsync.functions.time import ntz_literal
+    from trailsync.plans import replication
+
+    value = dt.datetime(2026, 3, 10, 0, 0, 0, 123456)
+    folder = tables_dir("sf0.001")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    counts = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert spark.range(1).select(ntz_literal(value)).first()[0] == value
+            counts.append(replication.incremental_sync_by_timestamp(spark, folder).count())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert len(set(counts)) == 1

@@ -69,6 +69,7 @@ def test_replica_json_keeps_nulls_and_escapes_nul(spark, small):
     out = replica.export_replica_json(spark, small)
     some = [json.loads(r.json) for r in out.limit(50).collect()]
     assert all(len(o) == 23 for o in some)
+    # A made-up row: an identifier holding a NUL character and a NULL text.
     made_up = spark.createDataFrame([("a\x00b", None)], "uuid string, sql_text string")
     text = replica.as_json(made_up, "uuid").first().json
     assert "\\u0000" in text and '"sql_text":null' in text

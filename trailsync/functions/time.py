@@ -16,10 +16,20 @@ from pyspark.sql import functions as F
 NO_MARK = dt.datetime(1, 1, 1)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal of a wall-clock value.
+
+    Built from its text, because a Python ``datetime`` literal is read as an
+    instant in the process's zone and would shift when cast in another
+    session zone.
+    """
+    return F.lit(value.isoformat(sep=" ", timespec="microseconds")).cast("timestamp_ntz")
+
+
 def before_all() -> Column:
     """A time below every representable event time, for "no mark" bounds."""
     one_micro = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit("0.000001").cast("decimal(18,6)"))
-    return (F.lit(NO_MARK).cast("timestamp_ntz") - one_micro).cast("timestamp_ntz")
+    return (ntz_literal(NO_MARK) - one_micro).cast("timestamp_ntz")
 
 
 def truncate_to_millis(col: Column | str) -> Column:

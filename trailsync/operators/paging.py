@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailsync.functions.time import NO_MARK
+from trailsync.functions.time import NO_MARK, ntz_literal
 from trailsync.schema import EVENT_TIME
 from trailsync.session import checkpoint_folder
 
@@ -70,7 +70,7 @@ def newest_time_bound(df: DataFrame, k: int, time_col: str = EVENT_TIME) -> Colu
     filter, so a page of the newest rows reads only the newest row groups.
     """
     kth = df.select(time_col).orderBy(F.col(time_col).desc_nulls_first()).offset(k - 1).limit(1)
-    return kth.agg(F.coalesce(F.max(time_col), F.lit(NO_MARK).cast("timestamp_ntz"))).scalar()
+    return kth.agg(F.coalesce(F.max(time_col), ntz_literal(NO_MARK))).scalar()
 
 
 def at_or_after(df: DataFrame, bound: Column, time_col: str = EVENT_TIME, date_col: str = "event_date") -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailsync.functions.time import before_all, minus_hours, truncate_to_millis
+from trailsync.functions.time import before_all, minus_hours, ntz_literal, truncate_to_millis
 from trailsync.operators import conform as conform_ops
 from trailsync.operators.dedup import first_per_key, keep_unseen, leaders_per_key, new_per_key
 from trailsync.operators.enrich import attach_sql_text
@@ -258,7 +258,7 @@ def incremental_by_instant(
     """
     mark = replica.agg(F.max(EVENT_TIME)).first()[0]
     if mark is not None:
-        since = minus_hours(F.lit(mark).cast("timestamp_ntz"), look_back_hours)
+        since = minus_hours(ntz_literal(mark), look_back_hours)
         recent = F.col(EVENT_TIME) > since
         trail, detail, replica = trail.where(recent), detail.where(recent), replica.where(recent)
     return first_new_per_key(trail, detail, EVENT_TIME, replica)
