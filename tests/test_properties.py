@@ -107,14 +107,12 @@ def test_results_do_not_depend_on_partitioning(spark):
 
 def test_deep_pages_use_the_whole_table_rank(spark, monkeypatch):
     from trailsync.operators import paging
-    from trailsync.plans import listing
 
     folder = tables_dir("sf0.001")
     trail = spark.read.parquet(f"{folder}/audit_trail.parquet")
     detail = spark.read.parquet(f"{folder}/audit_detail.parquet")
     shallow = sorted(map(repr, listing_page(trail, detail, 3, size=40).collect()))
     monkeypatch.setattr(paging, "MAX_TOP_K", 50)
-    monkeypatch.setattr(listing, "MAX_TOP_K", 50)
     deep = sorted(map(repr, listing_page(trail, detail, 3, size=40).collect()))
     assert deep == shallow and len(deep) == 40
 
@@ -137,3 +135,18 @@ def test_request_log_without_valid_pages(spark, tmp_path):
     assert served.count() == 0 and served.schema == listing.SERVED_SCHEMA
     reasons = sorted(r.reason for r in listing.invalid_page_requests(spark, str(tmp_path)).collect())
     assert reasons == ["below_one", "below_one", "not_integer", "too_large"]
+
+
+@pytest.mark.parametrize("k", [1, 37, 500, 999, 1000, 5000])
+def test_hourly_bound_keeps_the_first_k(spark, k):
+    from trailsync.operators.paging import hourly_time_bound
+
+    folder = tables_dir("sf0.001")
+    trail = spark.read.parquet(f"{folder}/audit_trail.parquet")
+    times = sorted((r[0] for r in trail.select("event_timestamp").collect()), reverse=True)
+    bound = spark.range(1).select(hourly_time_bound(trail, k)).first()[0]
+    kept = [t for t in times if t >= bound]
+    assert len(kept) >= min(k, len(times))
+    if k <= len(times):
+        kth = times[k - 1]
+        assert bound <= kth and bound == kth.replace(minute=0, second=0, microsecond=0)

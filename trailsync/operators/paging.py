@@ -19,9 +19,10 @@ from trailsync.functions.time import NO_MARK, ntz_literal
 from trailsync.schema import EVENT_TIME
 from trailsync.session import checkpoint_folder
 
-# Deepest rank served by a top-k. Each task keeps this many rows in a heap and
-# one task merges them, so past this point the distributed sort is cheaper.
-MAX_TOP_K = 100_000
+# Deepest rank served by top-k steps. Each task keeps this many rows in a heap
+# and one task merges every task's heap, so deeper pages bound the time by
+# hourly counts and rank their candidates with the distributed sort instead.
+MAX_TOP_K = 10_000
 
 _ROW_ID = "_row_id"
 _PART = "_part"
@@ -85,6 +86,36 @@ def at_or_after(df: DataFrame, bound: Column, time_col: str = EVENT_TIME, date_c
     return kept
 
 
+def _hour_number(col: Column) -> Column:
+    """Hours since 1970-01-01 00:00 of a wall-clock value (no zone involved)."""
+    return F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")) * 24 + F.hour(col)
+
+
+def hourly_time_bound(df: DataFrame, k: int, time_col: str = EVENT_TIME) -> Column:
+    """Scalar subquery: the start of the newest hour by which, counting from the
+    newest rows (NULL times first), at least k rows are seen.
+
+    Rows before that hour cannot be among the first k. One aggregate over the
+    time column gives a row per hour of data, so the running count runs over a
+    table bounded by the time span, not the row count; the rows kept are the
+    first k plus at most the rest of one hour. When there are fewer than k
+    rows the bound is the lowest possible time.
+    """
+    counts = df.select(_hour_number(F.col(time_col)).alias("_hour")).groupBy("_hour").agg(F.count(F.lit(1)).alias("_n"))
+    newest_first = Window.orderBy(F.col("_hour").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    reached = counts.withColumn("_seen", F.sum("_n").over(newest_first)).where(F.col("_seen") >= k)
+    hour = reached.agg(F.max("_hour").alias("_hour"))
+    start = F.date_add(F.lit("1970-01-01").cast("date"), (F.col("_hour") / 24).cast("int")).cast("timestamp_ntz")
+    start = (start + F.make_dt_interval(F.lit(0), (F.col("_hour") % 24).cast("int"))).cast("timestamp_ntz")
+    return hour.select(F.coalesce(start, ntz_literal(NO_MARK))).scalar()
+
+
+def time_bound(df: DataFrame, k: int, time_col: str = EVENT_TIME) -> Column:
+    """A time before which no row is among the first k newest: exact for
+    shallow pages, by hourly counts for deep ones."""
+    return newest_time_bound(df, k, time_col) if k <= MAX_TOP_K else hourly_time_bound(df, k, time_col)
+
+
 def page_bounds(page: int, size: int, growing: bool = False) -> tuple[int, int]:
     """First and last rank of a page.
 

@@ -5,7 +5,8 @@ and instant, text cut to 4,000 code points) and ranks the joined rows by the
 recency ORDER. A page of it is a top-k: a one-column scalar subquery first
 finds the k-th newest event time, and that bound is pushed into both parquet
 scans, so the join only sees the newest events and their records. Pages
-deeper than the top-k limit rank the whole listing with a distributed sort.
+deeper than the top-k limit bound the time by hourly counts and rank only
+their candidates with a distributed sort.
 """
 
 from __future__ import annotations
@@ -21,14 +22,13 @@ from trailsync.functions.time import on_day
 from trailsync.operators import enrich
 from trailsync.operators.ordering import joined_order, order_of
 from trailsync.operators.paging import (
-    MAX_TOP_K,
     at_or_after,
     check_page,
-    newest_time_bound,
     page_bounds,
     rank_all,
     rank_range,
     storage_page,
+    time_bound,
 )
 from trailsync.schema import EVENT_TIME, PAGE_COLUMNS, SQL_TEXT, TRAIL_COLUMNS, TRAIL_SCHEMA
 from trailsync.sources.json_export import as_json
@@ -65,9 +65,10 @@ def listing(trail: DataFrame, detail: DataFrame, first: int = 1, last: int | Non
     Each trail row yields at least one joined row, and ORDER starts with the
     event time, so only events at or after the ``last``-th newest event time
     can reach rank ``last``; older ones are filtered out before the join.
+    Shallow pages then take a top-k; deep ones rank only these candidates.
     """
-    if last is not None and last <= MAX_TOP_K:
-        bound = newest_time_bound(trail, last)
+    if last is not None:
+        bound = time_bound(trail, last)
         trail = at_or_after(trail, bound)
         detail = detail.where(F.col(EVENT_TIME) >= bound)
     joined = enrich.attach_sql_text(trail, detail)
@@ -96,7 +97,7 @@ def trail_page(trail: DataFrame, page: int = 1, size: int = PAGE_SIZE, running:
     Otherwise ``rn`` is the global rank and ``rnum`` restarts at 1 on each page.
     """
     first, last = page_bounds(page, size)
-    bound = newest_time_bound(trail, last)
+    bound = time_bound(trail, last)
     newest = at_or_after(trail, bound).select(*TRAIL_COLUMNS)
     rows = rank_range(newest, order_of(newest), first, last)
     if running:
