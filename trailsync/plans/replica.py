@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trailsync.operators.dedup import keep_unseen
 from trailsync.operators.ordering import JOINED_LEADING, order_of
+from trailsync.operators.paging import at_or_after, time_bound
 from trailsync.schema import APPEND_REPLICA_COLUMNS, EVENT_TIME, KEYED_REPLICA_SCHEMA, SQL_TEXT, TRAIL_COLUMNS
 from trailsync.sources.json_export import as_json, write_json_lines
 from trailsync.sources.tables import ensure_table, read_table, replace_from_self, table_path
@@ -27,8 +28,14 @@ def distinct_values(df: DataFrame, column: str, ignore_case: bool = False) -> Da
 
 
 def latest(df: DataFrame) -> DataFrame:
-    """The first row in ORDER (newest), or no row."""
-    return df.orderBy(*order_of(df, JOINED_LEADING)).limit(1)
+    """The first row in ORDER (newest), or no row.
+
+    A one-column scalar subquery finds the newest event time first; it reaches
+    the scan as a pushed filter, so only the row groups holding the newest
+    rows are read in full.
+    """
+    newest = at_or_after(df, time_bound(df, 1))
+    return newest.orderBy(*order_of(newest, JOINED_LEADING)).limit(1)
 
 
 def distinct_events(replica: DataFrame) -> DataFrame:
