@@ -1,16 +1,22 @@
 """Streams that land the trail or keep a running view of it.
 
-Both write through Spark's file sink, whose commit log makes every micro-batch
-visible exactly once, across restarts, to readers of the target folder.
+Landing writes through Spark's file sink, whose commit log makes every
+micro-batch visible exactly once, across restarts, to readers of the target
+folder. The running list of users writes each micro-batch's new users into
+its own partition, which a replayed micro-batch replaces.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from trailsync.plans.ingest import EVENT_DATE, LANDED_TRAIL_SCHEMA, with_event_date
-from trailsync.streaming.replication import trail_stream
+from trailsync.operators.dedup import keep_unseen
+from trailsync.sources.tables import overwrite_partitions
+from trailsync.streaming.replication import BATCH, trail_stream
 
 
 def start_landing(
@@ -50,19 +56,36 @@ def start_distinct_users(
 ) -> StreamingQuery:
     """Keep the list of distinct OS users seen in the trail stream.
 
-    Streaming deduplication keeps one state entry per distinct user (the state
-    grows with the number of users, not of events) and emits each new user
-    once; NULL is one value, and comparison is exact.
+    Each micro-batch takes its distinct users with a partial aggregate before
+    any shuffle, so a user behind a third of all events still costs one row
+    per task, then stores the users not stored before (NULL is one value,
+    comparison exact) in the micro-batch's own ``batch_id`` partition, which a
+    replay replaces.
     """
-    users = trail_stream(spark, source, files_per_trigger).select("os_username").dropDuplicates()
-    writer = (
-        users.writeStream.format("parquet")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+    _prepare_users(spark, target)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        seen = users_table(spark, target).where(F.col(BATCH) != batch_id)
+        users = batch.select("os_username").distinct()
+        new = keep_unseen(users, F.col("os_username"), seen, F.col("os_username"), null_safe=True)
+        overwrite_partitions(new.withColumn(BATCH, F.lit(batch_id).cast("long")), target, [BATCH])
+
+    stream = trail_stream(spark, source, files_per_trigger)
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+_USERS_SCHEMA = T.StructType([T.StructField("os_username", T.StringType()), T.StructField(BATCH, T.LongType())])
+
+
+def _prepare_users(spark: SparkSession, target: str) -> None:
+    spark.createDataFrame([], _USERS_SCHEMA).write.mode("ignore").partitionBy(BATCH).parquet(target)
+
+
+def users_table(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(_USERS_SCHEMA).parquet(target)
+
+
 def users_seen(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema("os_username string").parquet(target)
+    """Every distinct OS user the stream has seen."""
+    return users_table(spark, target).select("os_username")
