@@ -1,11 +1,14 @@
 """Ranks, pages and top-k.
 
-Shallow ranks are served by a top-k (``TakeOrderedAndProject``), which never
-sorts the input. Deeper ranks, and ranks over whole tables, use a distributed
-range-partitioned sort: the sorted rows are checkpointed so that partition
-contents are fixed, each partition is counted, and a row's rank is the count of
-the partitions before it plus its place in its own partition. No step pulls
-the data into one task.
+A page of a newest-first order first bounds the event time: rows older than
+the bound cannot reach the page, and the bound reaches the scan as a pushed
+filter. Shallow pages take the exact k-th newest time from a one-column top-k
+and then a top-k (``TakeOrderedAndProject``) of the survivors. Deeper pages
+take the bound from hourly row counts and rank the survivors, like whole
+tables, with a distributed range-partitioned sort: the sorted rows are
+checkpointed so that partition contents are fixed, each partition is counted,
+and a row's rank is the count of the partitions before it plus its place in
+its own partition. No step pulls an unbounded number of rows into one task.
 """
 
 from __future__ import annotations
