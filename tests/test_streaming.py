@@ -174,3 +174,16 @@ def test_stream_rejects_a_retyped_trail(spark, tables):
     trail.withColumn("return_code", F.col("return_code").cast("long")).write.mode("overwrite").parquet(watched)
     with pytest.raises(SchemaMismatch):
         trail_stream(spark, watched)
+
+
+def test_session_stream_law_across_a_restart(spark, tables, arrivals):
+    folder, trail, detail = tables
+    replica = spark.read.parquet(f"{folder}/replica_keyed.parquet")
+    work, _ = run(spark, tables, arrivals, SESSION_POLICY, replica, parts=range(2))
+    _, stored = run(spark, tables, arrivals, SESSION_POLICY, replica, parts=range(2, PARTS), work=work)
+    joined = attach_sql_text(trail, detail)
+    new_sessions = joined.where("sessionid is not null").select("sessionid").distinct().join(replica, "sessionid", "left_anti")
+    per_session = stored.where("sessionid is not null").groupBy("sessionid").count()
+    assert per_session.where("count <> 1").count() == 0
+    assert per_session.count() == new_sessions.count()
+    assert stored.where("sessionid is null").count() == joined.where("sessionid is null").count()
