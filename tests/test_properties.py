@@ -150,3 +150,25 @@ def test_hourly_bound_keeps_the_first_k(spark, k):
     if k <= len(times):
         kth = times[k - 1]
         assert bound <= kth and bound == kth.replace(minute=0, second=0, microsecond=0)
+
+
+def test_far_past_the_end_requests_are_answered_without_rows(spark, tmp_path):
+    import os
+
+    from trailsync.plans import listing
+
+    folder = tables_dir("sf0.001")
+    for name in ("audit_trail", "audit_detail"):
+        os.symlink(f"{folder}/{name}.parquet", tmp_path / f"{name}.parquet")
+    # Made-up requests: page 2 and a valid page far past the end of the listing.
+    requests = spark.createDataFrame(
+        [(1, "2", BASE), (2, "2147483647", BASE)], "request_id bigint, page string, requested_at timestamp_ntz"
+    )
+    requests.write.parquet(str(tmp_path / "page_requests.parquet"))
+    served = listing.serve_page_requests(spark, str(tmp_path))
+    trail = spark.read.parquet(f"{folder}/audit_trail.parquet")
+    detail = spark.read.parquet(f"{folder}/audit_detail.parquet")
+    page_two = listing_page(trail, detail, 2)
+    assert served.where("request_id = 2").count() == 0
+    assert sorted(map(repr, served.drop("request_id", "page").collect())) == sorted(map(repr, page_two.collect()))
+    assert listing.listing_length(trail, detail) == attach_sql_text(trail, detail).count()

@@ -22,6 +22,7 @@ from trailsync.functions.time import on_day
 from trailsync.operators import enrich
 from trailsync.operators.ordering import joined_order, order_of
 from trailsync.operators.paging import (
+    MAX_TOP_K,
     at_or_after,
     check_page,
     page_bounds,
@@ -77,6 +78,13 @@ def listing(trail: DataFrame, detail: DataFrame, first: int = 1, last: int | Non
     return rank_range(joined, joined_order(joined), first, last)
 
 
+def listing_length(trail: DataFrame, detail: DataFrame) -> int:
+    """Number of joined rows, counted from the two key columns alone."""
+    keys = enrich.JOIN_KEYS
+    records = enrich.joinable_detail(detail).select(*keys)
+    return trail.select(*keys).join(records, keys, "left").count()
+
+
 def listing_page(
     trail: DataFrame, detail: DataFrame, page: int = 1, size: int = PAGE_SIZE, growing: bool = False
 ) -> DataFrame:
@@ -212,9 +220,16 @@ def serve_page_requests(spark: SparkSession, folder: str) -> DataFrame:
         .select("request_id", page_number("page").alias("page"))
     )
     deepest = valid.agg(F.max("page")).first()[0]
-    if deepest is None:
+    trail, detail = trail_of(spark, folder), detail_of(spark, folder)
+    if deepest is not None and PAGE_SIZE * deepest > MAX_TOP_K:
+        # Pages past the end hold no rows; clamp the depth to rank by the
+        # listing's length rather than by whatever page a client asked for.
+        last_page = -(-listing_length(trail, detail) // PAGE_SIZE)
+        valid = valid.where(F.col("page") <= last_page)
+        deepest = min(deepest, last_page)
+    if not deepest:
         return _empty_served(spark)
-    rows = listing(trail_of(spark, folder), detail_of(spark, folder), 1, PAGE_SIZE * int(deepest))
+    rows = listing(trail, detail, 1, PAGE_SIZE * int(deepest))
     rows = rows.withColumn("_page", (F.floor((F.col("rn") - 1) / PAGE_SIZE) + 1).cast("int"))
     if PAGE_SIZE * int(deepest) <= BROADCAST_LISTING_ROWS:
         rows = F.broadcast(rows)
