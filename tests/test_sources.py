@@ -146,3 +146,11 @@ def test_rerun_after_store_yields_only_null_sessions(spark, small):
     instants = replication.sync_by_timestamp(spark, folder)
     replication.store(instants, replica_path)
     assert replication.sync_by_timestamp(spark, folder).count() == 0
+
+
+def test_jdbc_column_types_follow_declared_widths():
+    from trailsync.sources.tables import jdbc_column_types
+
+    types = dict(part.split(" ", 1) for part in jdbc_column_types(KEYED_REPLICA_SCHEMA).split(", "))
+    assert types["client_program_name"] == "VARCHAR(255)" and types["uuid"] == "VARCHAR(50)"
+    assert "sql_text" not in types and "return_code" not in types and "event_timestamp" not in types

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from trailsync.schema import SQL_TEXT, width_of
+
 
 class SchemaMismatch(ValueError):
     pass
@@ -125,6 +127,36 @@ def replace_from_self(df: DataFrame, path: str) -> None:
     df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
 
+def jdbc_column_types(schema: T.StructType) -> str:
+    """``createTableColumnTypes`` for a replica: its declared ``VARCHAR``
+    widths for string columns (``sql_text`` keeps the dialect's text type)."""
+    return ", ".join(
+        f"{f.name} VARCHAR({width_of(f.name)})"
+        for f in schema.fields
+        if isinstance(f.dataType, T.StringType) and f.name != SQL_TEXT
+    )
+
+
+def ensure_jdbc_table(
+    spark: SparkSession, url: str, table: str, schema: T.StructType, options: dict[str, str] | None = None
+) -> None:
+    """Create a database table with the replica layout unless it exists.
+
+    Writes no rows; ``mode('ignore')`` leaves an existing table as it is.
+    """
+    writer = (
+        spark.createDataFrame([], schema)
+        .write.format("jdbc")
+        .mode("ignore")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("createTableColumnTypes", jdbc_column_types(schema))
+    )
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
 def write_jdbc(df: DataFrame, url: str, table: str, *, batch_size: int = 10_000, options: dict[str, str] | None = None) -> None:
     """Append to a database table; one connection per partition, batched inserts."""
     writer = df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table).option("batchsize", batch_size)
