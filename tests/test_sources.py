@@ -3,6 +3,7 @@ writes, JSON objects, storage-order pages and replica repair."""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 import tempfile
@@ -154,3 +155,39 @@ def test_jdbc_column_types_follow_declared_widths():
     types = dict(part.split(" ", 1) for part in jdbc_column_types(KEYED_REPLICA_SCHEMA).split(", "))
     assert types["client_program_name"] == "VARCHAR(255)" and types["uuid"] == "VARCHAR(50)"
     assert "sql_text" not in types and "return_code" not in types and "event_timestamp" not in types
+
+
+def _as_json_value(value):
+    if isinstance(value, dt.datetime):
+        return value.strftime("%Y-%m-%dT%H:%M:%S.") + f"{value.microsecond // 1000:03d}Z"
+    return value
+
+
+def test_json_objects_round_trip_to_their_rows(spark, small):
+    pages = [
+        (listing.audit_page(spark, small), listing.audit_page_json(spark, small), "rn"),
+        (replica.scan_replica(spark, small), replica.export_replica_json(spark, small), "uuid"),
+    ]
+    for rows, objects, key in pages:
+        by_key = {r[key]: r.asDict() for r in rows.collect()}
+        parsed = {r[key]: json.loads(r.json) for r in objects.collect()}
+        assert parsed.keys() == by_key.keys()
+        for k, obj in parsed.items():
+            assert obj == {c: _as_json_value(v) for c, v in by_key[k].items()}
+
+
+def test_quarantine_matches_a_plain_width_check(spark, small):
+    from trailsync.schema import TRAIL_COLUMNS, TRAIL_SCHEMA, width_of
+
+    rejected = replication.sync_by_session_quarantine(spark, small).collect()
+    joined = replication.attach_sql_text(
+        spark.read.parquet(f"{small}/audit_trail.parquet"), spark.read.parquet(f"{small}/audit_detail.parquet")
+    ).collect()
+    strings = [f.name for f in TRAIL_SCHEMA.fields if f.dataType.simpleString() == "string"]
+    expected = []
+    for row in joined:
+        bad = [c for c in strings if row[c] is not None and len(row[c]) > width_of(c)]
+        if bad:
+            expected.append(repr(tuple(row[c] for c in TRAIL_COLUMNS + ["sql_text"]) + (",".join(bad),)))
+    got = [repr(tuple(r[c] for c in TRAIL_COLUMNS + ["sql_text", "reason"])) for r in rejected]
+    assert sorted(got) == sorted(expected) and expected
