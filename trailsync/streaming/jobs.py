@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailsync.schema import APPEND_REPLICA_COLUMNS, KEYED_REPLICA_COLUMNS
 from trailsync.session import work_folder
 from trailsync.sources.tables import read_table
 from trailsync.streaming import landing
@@ -19,8 +18,8 @@ from trailsync.streaming.replication import (
     APPEND_POLICY,
     INSTANT_POLICY,
     NEWER_POLICY,
-    SESSION_POLICY,
     LAYOUTS,
+    SESSION_POLICY,
     current_page,
     run_to_end,
     start_latest_page,
@@ -46,8 +45,8 @@ def _synced(spark: SparkSession, folder: str, name: str, policy: str, replica: s
         replica=None if replica is None else read_table(spark, folder, replica),
     )
     run_to_end(query)
-    columns = KEYED_REPLICA_COLUMNS if policy in (SESSION_POLICY, INSTANT_POLICY) else APPEND_REPLICA_COLUMNS
-    return stored_rows(spark, f"{work}/rows", LAYOUTS[policy]).select(*columns)
+    layout = LAYOUTS[policy]
+    return stored_rows(spark, f"{work}/rows", layout).select(*layout.fieldNames())
 
 
 def stream_sync_by_session(spark: SparkSession, folder: str) -> DataFrame:
