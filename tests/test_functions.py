@@ -160,3 +160,64 @@ def test_literals_and_bounds_ignore_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert len(set(counts)) == 1
+
+
+def python_parse(text):
+    """A plain parser with the same rules, to check the Spark expression against."""
+    import re
+
+    if text is None:
+        return None
+    s = text.strip(" ")
+    iso = re.fullmatch(r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:\.([0-9]{1,6}))?", s)
+    us = re.fullmatch(
+        r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})(?:\.([0-9]{1,6}))? ([AaPp][Mm])", s
+    )
+    if iso:
+        y, mo, d, h, mi, sec, frac = iso.groups()
+        hour = int(h)
+        if hour > 23:
+            return None
+    elif us:
+        mo, d, y, h, mi, sec, frac, half = us.groups()
+        if not 1 <= int(h) <= 12:
+            return None
+        hour = int(h) % 12 + (12 if half.upper() == "PM" else 0)
+    else:
+        return None
+    if int(mi) > 59 or int(sec) > 59:
+        return None
+    try:
+        return dt.datetime(int(y), int(mo), int(d), hour, int(mi), int(sec), int((frac or "").ljust(6, "0") or 0))
+    except ValueError:
+        return None
+
+
+def random_time_text(rng):
+    def pick(low, high, wild_low, wild_high):
+        return str(rng.randint(low, high) if rng.random() < 0.9 else rng.randint(wild_low, wild_high))
+
+    y = rng.choice(["2026", "2026", "2024", "1999", "0001", "26"])
+    mo, d = pick(1, 12, 0, 13), pick(1, 28, 29, 32)
+    h, mi, s = pick(1, 12, 0, 25), pick(0, 59, 60, 61), pick(0, 59, 60, 61)
+    if rng.random() < 0.5:
+        mo, d, h, mi, s = (v.zfill(2) if rng.random() < 0.5 else v for v in (mo, d, h, mi, s))
+    frac = rng.choice(["", "", ".9", ".123456", ".000128", ".1234567", "."])
+    if rng.random() < 0.5:
+        text = f"{y}-{mo}-{d}{rng.choice([' ', ' ', ' ', 'T', '  '])}{h}:{mi}:{s}{frac}{rng.choice(['', '', '', 'Z'])}"
+    else:
+        text = f"{mo}/{d}/{y} {h}:{mi}:{s}{frac}{rng.choice([' AM', ' pm', ' Pm', ' PM', 'PM', ' XM', ''])}"
+    pad = rng.choice(["", "", " ", "  ", "\t"])
+    return pad + text + rng.choice(["", " "])
+
+
+def test_parse_event_time_equals_a_plain_parser(spark):
+    import random
+
+    rng = random.Random(7)
+    texts = [random_time_text(rng) for _ in range(600)] + [None, "", "2026-03-05 14:02:1٣"]
+    got = apply(spark, texts, parse_event_time)
+    expected = [python_parse(t) for t in texts]
+    mismatches = [(t, g, e) for t, g, e in zip(texts, got, expected) if g != e]
+    assert not mismatches, mismatches[:5]
+    assert sum(e is not None for e in expected) > 100
