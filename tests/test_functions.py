@@ -221,3 +221,41 @@ def test_parse_event_time_equals_a_plain_parser(spark):
     mismatches = [(t, g, e) for t, g, e in zip(texts, got, expected) if g != e]
     assert not mismatches, mismatches[:5]
     assert sum(e is not None for e in expected) > 100
+
+
+def python_page_reason(text):
+    import re
+
+    if text is None or text == "":
+        return None
+    m = re.fullmatch(r"([+-]?)([0-9]+)", text, flags=re.ASCII)
+    if not m:
+        return "not_integer"
+    value = int(m.group(2)) * (-1 if m.group(1) == "-" else 1)
+    if value < 1:
+        return "below_one"
+    if value > 2_147_483_647:
+        return "too_large"
+    return None
+
+
+def python_clean(text):
+    import re
+
+    if text is None:
+        return None
+    spaces = "\t\n\x0b\x0c\r \u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+    return re.sub("UNLOCK[" + re.escape(spaces) + "]+", "UNLOCK", text.replace("\x00", "?"))
+
+
+def test_page_reason_and_cleaning_equal_plain_versions(spark):
+    import random
+
+    rng = random.Random(11)
+    pieces = ["0", "7", "00", "+", "-", " ", "9", "2147483647", "2147483648", "1e2", ".", "٣", "a"]
+    pages = ["".join(rng.choice(pieces) for _ in range(rng.randint(1, 4))) for _ in range(400)] + [None, ""]
+    assert apply(spark, pages, page_reason) == [python_page_reason(p) for p in pages]
+
+    bits = ["UNLOCK", "unlock", "X", " ", "\t", "\x00", "\u00a0", "\u3000", "\ufeff", "\u0085", "\u2009", "é", "\n", "LOCK"]
+    texts = ["".join(rng.choice(bits) for _ in range(rng.randint(0, 8))) for _ in range(400)] + [None]
+    assert apply(spark, texts, clean_sql_text) == [python_clean(t) for t in texts]
