@@ -102,6 +102,11 @@ def rows_for_batch(policy: str, trail: DataFrame, detail: DataFrame, state: Data
     if policy == SESSION_POLICY:
         return keyed_layout(policies.first_new_per_key(trail, detail, SESSION, state))
     if policy == INSTANT_POLICY:
+        # Only stored rows within the batch's time span can share an instant
+        # with it; the span reaches the state's scans as pushed filters.
+        earliest = trail.agg(F.min(EVENT_TIME)).scalar()
+        latest = trail.agg(F.max(EVENT_TIME)).scalar()
+        state = state.where((F.col(EVENT_TIME) >= earliest) & (F.col(EVENT_TIME) <= latest))
         return keyed_layout(policies.first_new_per_key(trail, detail, EVENT_TIME, state))
     if policy == APPEND_POLICY:
         return append_layout(attach_sql_text(trail, detail))
