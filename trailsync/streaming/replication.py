@@ -111,7 +111,10 @@ def rows_for_batch(policy: str, trail: DataFrame, detail: DataFrame, state: Data
     if policy == APPEND_POLICY:
         return append_layout(attach_sql_text(trail, detail))
     if policy == NEWER_POLICY:
-        return append_layout(policies.newer_than_mark(trail, detail, state))
+        # A mark older than the batch's earliest time passes every batch row,
+        # as no mark does, so only stored times from that point on matter.
+        earliest = trail.agg(F.min(EVENT_TIME)).scalar()
+        return append_layout(policies.newer_than_mark(trail, detail, state.where(F.col(EVENT_TIME) >= earliest)))
     raise ValueError(f"unknown policy {policy!r}")
 
 
