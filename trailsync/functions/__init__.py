@@ -1,0 +1 @@
+"""Column expressions: SQL-text cleaning, zone-free time handling, page-number checks."""

@@ -1,0 +1 @@
+"""Jobs over a tables folder: listing, replication policies, replica upkeep, text, lookups, landing."""

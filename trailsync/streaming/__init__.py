@@ -1,0 +1 @@
+"""Structured Streaming replication, live first page, landing and running users."""
