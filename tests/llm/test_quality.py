@@ -111,7 +111,7 @@ def test_sure_labels_pass_between_the_views(spark):
             labels.append((i, int(not bad), 0))
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     sample = quality_classifier.learning_sample(docs, spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
-    alone, taught = (quality_classifier.co_train(sample, rounds=r) for r in (0, 2))
+    alone, taught = (quality_classifier.co_train(sample, rounds=r, sure=0.8) for r in (0, 2))
     weight = lambda model, source: model.record[quality_classifier.record_features("en", source, 200)[1]]
     assert weight(alone, "bad5") == weight(alone, "good5") == 0
     assert weight(taught, "bad5") < -0.5 and weight(taught, "good5") > 0.5
