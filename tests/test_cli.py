@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import tables_dir
+from audit_tables import tables_dir
 from trailsync.__main__ import available_jobs, main
 
 

@@ -144,7 +144,7 @@ def test_page_validation(spark):
 
 
 def test_literals_and_bounds_ignore_session_zone(spark):
-    from conftest import tables_dir
+    from audit_tables import tables_dir
     from trailsync.functions.time import ntz_literal
     from trailsync.plans import replication
 

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import tables_dir
+from audit_tables import tables_dir
 from trailsync.plans import detail, listing, replica, replication, trail
 
 
@@ -26,7 +26,6 @@ def test_page_bound_reaches_both_scans(spark, folder, capsys):
     plan = plan_of(listing.audit_page(spark, folder), capsys)
     pushed = re.findall(r"PushedFilters: \[([^\n]*)", plan)
     assert sum("GreaterThanOrEqual(event_timestamp,ScalarSubquery" in p for p in pushed) >= 2
-    assert "TakeOrderedAndProject" in plan
 
 
 def test_session_sync_limits_rows_per_key_on_both_sides(spark, folder, capsys):

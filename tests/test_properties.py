@@ -12,7 +12,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from audit_tables import tables_dir
 from trailsync.operators.enrich import attach_sql_text
 from trailsync.operators.layout import keyed_layout
 from trailsync.operators.ordering import joined_order
@@ -105,16 +105,25 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert outputs[0] == outputs[1]
 
 
-def test_deep_pages_use_the_whole_table_rank(spark, monkeypatch):
-    from trailsync.operators import paging
-
+def test_pages_work_alike_at_every_depth(spark):
+    """Pages of ten ranks tile the whole listing, and none leaves files behind."""
     folder = tables_dir("sf0.001")
     trail = spark.read.parquet(f"{folder}/audit_trail.parquet")
     detail = spark.read.parquet(f"{folder}/audit_detail.parquet")
-    shallow = sorted(map(repr, listing_page(trail, detail, 3, size=40).collect()))
-    monkeypatch.setattr(paging, "MAX_TOP_K", 50)
-    deep = sorted(map(repr, listing_page(trail, detail, 3, size=40).collect()))
-    assert deep == shallow and len(deep) == 40
+    joined = attach_sql_text(trail, detail)
+    whole = {r.rn: repr(r) for r in rank_all(joined, joined_order(joined)).withColumn("rn", F.col("rn").cast("int")).collect()}
+    assert sorted(whole) == list(range(1, joined.count() + 1))
+    for page in (1, 2, 50, 101, len(whole) // 10 + 1, len(whole)):
+        rows = listing_page(trail, detail, page, size=10).drop("rnum").collect()
+        assert sorted(map(repr, rows)) == sorted(whole[n] for n in range(10 * page - 9, 10 * page + 1) if n in whole)
+
+
+def test_ranks_with_tied_and_missing_keys(spark):
+    rows = [(t, e, s) for t in (None, BASE, BASE) for e in (None, "x", "2", "10") for s in ("a", "b", None)]
+    df = spark.createDataFrame(rows, "event_timestamp timestamp_ntz, entry_id string, sessionid string")
+    ranked = sorted((r.rn, r.event_timestamp is not None, -int(r.entry_id) if (r.entry_id or "x") != "x" else 0) for r in rank_all(df, joined_order(df)).collect())
+    assert [r[0] for r in ranked] == list(range(1, len(rows) + 1))
+    assert [r[1:] for r in ranked] == sorted(r[1:] for r in ranked)
 
 
 def test_request_log_without_valid_pages(spark, tmp_path):
@@ -139,12 +148,12 @@ def test_request_log_without_valid_pages(spark, tmp_path):
 
 @pytest.mark.parametrize("k", [1, 37, 500, 999, 1000, 5000])
 def test_hourly_bound_keeps_the_first_k(spark, k):
-    from trailsync.operators.paging import hourly_time_bound
+    from trailsync.operators.paging import time_bound
 
     folder = tables_dir("sf0.001")
     trail = spark.read.parquet(f"{folder}/audit_trail.parquet")
     times = sorted((r[0] for r in trail.select("event_timestamp").collect()), reverse=True)
-    bound = spark.range(1).select(hourly_time_bound(trail, k)).first()[0]
+    bound = spark.range(1).select(time_bound(trail, k)).first()[0]
     kept = [t for t in times if t >= bound]
     assert len(kept) >= min(k, len(times))
     if k <= len(times):
@@ -152,7 +161,7 @@ def test_hourly_bound_keeps_the_first_k(spark, k):
         assert bound <= kth and bound == kth.replace(minute=0, second=0, microsecond=0)
 
 
-def test_far_past_the_end_requests_are_answered_without_rows(spark, tmp_path):
+def test_far_past_the_end_requests_are_answered_without_rows(spark, tmp_path, monkeypatch):
     import os
 
     from trailsync.plans import listing
@@ -165,7 +174,11 @@ def test_far_past_the_end_requests_are_answered_without_rows(spark, tmp_path):
         [(1, "2", BASE), (2, "2147483647", BASE)], "request_id bigint, page string, requested_at timestamp_ntz"
     )
     requests.write.parquet(str(tmp_path / "page_requests.parquet"))
+    ranked = []
+    whole = listing.listing
+    monkeypatch.setattr(listing, "listing", lambda *args: ranked.append(args[2:]) or whole(*args))
     served = listing.serve_page_requests(spark, str(tmp_path))
+    assert ranked == [(1, 200)]
     trail = spark.read.parquet(f"{folder}/audit_trail.parquet")
     detail = spark.read.parquet(f"{folder}/audit_detail.parquet")
     page_two = listing_page(trail, detail, 2)

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, rows_of, sql_rows, tables_dir
+from audit_tables import assert_same_rows, duck_for, rows_of, sql_rows, tables_dir
 from trailsync.plans import detail, ingest, listing, lookups, replica, replication, trail
 
 UUID = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
@@ -31,6 +31,9 @@ CASES = {
     ),
     "invalid_page_requests": (listing.invalid_page_requests, listing.INVALID_PAGE_REQUESTS_SQL),
     "serve_page_requests": (listing.serve_page_requests, listing.SERVE_PAGE_REQUESTS_SQL),
+    "serve_page_requests_deep": (listing.serve_page_requests_deep, listing.SERVE_PAGE_REQUESTS_DEEP_SQL),
+    "newest_page_per_user": (listing.newest_page_per_user, listing.NEWEST_PAGE_PER_USER_SQL),
+    "replica_coverage_by_day": (replica.replica_coverage_by_day, replica.REPLICA_COVERAGE_BY_DAY_SQL),
     "anti_join_session": (replication.anti_join_session, replication.ANTI_JOIN_SESSION_SQL),
     "anti_join_timestamp": (replication.anti_join_timestamp, replication.ANTI_JOIN_TIMESTAMP_SQL),
     "first_per_session": (replication.first_per_session, replication.FIRST_PER_SESSION_SQL),

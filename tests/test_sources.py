@@ -11,7 +11,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from audit_tables import tables_dir
 from trailsync.operators.paging import storage_page
 from trailsync.plans import ingest, listing, replica, replication
 from trailsync.schema import KEYED_REPLICA_SCHEMA, TRAIL_SCHEMA

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from audit_tables import tables_dir
 from trailsync.operators.enrich import attach_sql_text
 from trailsync.plans import replication as R
 from trailsync.plans.listing import listing_page
@@ -68,7 +68,7 @@ def run(spark, tables, arrivals, policy, replica=None, parts=range(PARTS), work=
     watched = os.path.join(work, "incoming")
     os.makedirs(watched, exist_ok=True)
     deliver(arrivals, watched, parts)
-    q = start_sync(spark, watched, detail, f"{work}/rows", f"{work}/ckpt", policy, replica=replica, files_per_trigger=1)
+    q = start_sync(spark, watched, lambda: detail, f"{work}/rows", f"{work}/ckpt", policy, replica=replica, files_per_trigger=1)
     run_to_end(q)
     return work, stored_rows(spark, f"{work}/rows", LAYOUTS[policy])
 
@@ -130,6 +130,9 @@ def test_newer_stream_law(spark, tables, arrivals):
     joined = attach_sql_text(trail, detail)
     assert stored.where(F.col("event_timestamp") <= F.lit(m0)).count() == 0
     assert stored.select(*APPEND_REPLICA_COLUMNS[:20]).exceptAll(joined.select(*TRAIL_COLUMNS)).count() == 0
+    # Whatever is newest of all is newer than any mark it may have met.
+    newest = joined.agg(F.max("event_timestamp")).first()[0]
+    assert newest > m0 and stored.where(F.col("event_timestamp") == F.lit(newest)).count() > 0
 
 
 def test_latest_page_stream_equals_batch_page(spark, tables, arrivals):
@@ -138,7 +141,7 @@ def test_latest_page_stream_equals_batch_page(spark, tables, arrivals):
     watched = os.path.join(work, "incoming")
     os.makedirs(watched)
     deliver(arrivals, watched, reversed(range(PARTS)))
-    run_to_end(start_latest_page(spark, watched, detail, f"{work}/pages", f"{work}/ckpt", files_per_trigger=1))
+    run_to_end(start_latest_page(spark, watched, lambda: detail, f"{work}/pages", f"{work}/ckpt", files_per_trigger=1))
     page = current_page(spark, f"{work}/pages")
     expected = listing_page(trail, detail, 1)
     assert page.count() == 100
@@ -187,3 +190,25 @@ def test_session_stream_law_across_a_restart(spark, tables, arrivals):
     assert per_session.where("count <> 1").count() == 0
     assert per_session.count() == new_sessions.count()
     assert stored.where("sessionid is null").count() == joined.where("sessionid is null").count()
+
+
+def test_jobs_resume_and_write_the_replica(spark, tables):
+    from trailsync.streaming import jobs
+
+    folder, _, detail = tables
+    work = tempfile.mkdtemp(prefix="trailsync-jobs-")
+    parts = [spark.read.parquet(f"{folder}/trail_file_{k}.parquet") for k in range(1, 5)]
+    joined = attach_sql_text(parts[0].union(parts[1]).union(parts[2]).union(parts[3]), detail)
+    replica = spark.read.parquet(f"{folder}/replica_append.parquet")
+    expected = replica.unionByName(R.append_layout(joined))
+    for _ in range(2):  # the second call finds no new files
+        rows = jobs.replica_after_stream(spark, folder, f"{work}/append")
+        assert rows.count() == expected.count() and rows.exceptAll(expected).count() == 0
+
+    stored = spark.read.parquet(f"{folder}/replica_keyed.parquet")
+    first = jobs.stream_sync_by_session_restart(spark, folder, f"{work}/session").collect()
+    assert sorted(map(repr, jobs.stream_sync_by_session_restart(spark, folder, f"{work}/session").collect())) == sorted(map(repr, first))
+    sessions = [r.sessionid for r in first if r.sessionid is not None]
+    new = joined.where("sessionid is not null").select("sessionid").distinct().join(stored, "sessionid", "left_anti")
+    assert sorted(sessions) == sorted(r.sessionid for r in new.collect())
+    assert len(first) - len(sessions) == joined.where("sessionid is null").count()

@@ -12,7 +12,7 @@ BELOW_ONE = "below_one"
 TOO_LARGE = "too_large"
 
 # An optional sign and ASCII digits only; no blanks, no other digits.
-_INTEGER = r"^([+-]?)0*([0-9]+)$"
+_INTEGER = r"^([+-]?)0*([0-9]+)\z"
 
 
 def page_reason(text: Column | str) -> Column:

@@ -68,11 +68,11 @@ def event_date(col: Column | str) -> Column:
 _DIGITS = "([0-9]{1,2})"
 _FRACTION = r"(?:\.([0-9]{1,6}))?"
 # 24-hour 'Y-M-D h:m:s[.f]'.
-ISO_PATTERN = r"^([0-9]{4})-" + _DIGITS + "-" + _DIGITS + " " + _DIGITS + ":" + _DIGITS + ":" + _DIGITS + _FRACTION + "$"
+ISO_PATTERN = r"^([0-9]{4})-" + _DIGITS + "-" + _DIGITS + " " + _DIGITS + ":" + _DIGITS + ":" + _DIGITS + _FRACTION + r"\z"
 # 12-hour 'M/D/Y h:m:s[.f] AM|PM', any case.
 US_PATTERN = (
     "^" + _DIGITS + "/" + _DIGITS + r"/([0-9]{4}) " + _DIGITS + ":" + _DIGITS + ":" + _DIGITS + _FRACTION
-    + " ([AaPp][Mm])$"
+    + r" ([AaPp][Mm])\z"
 )
 
 
@@ -85,7 +85,7 @@ def parse_event_time(col: Column | str) -> Column:
     digits ('.9' is 900,000 microseconds). Anything else, including dates that
     do not exist, gives NULL.
     """
-    s = F.regexp_replace(_c(col), "^ +| +$", "")
+    s = F.regexp_replace(_c(col), r"^ +| +\z", "")
 
     def grab(pattern: str, i: int) -> Column:
         return F.regexp_extract(s, pattern, i)

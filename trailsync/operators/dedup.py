@@ -67,13 +67,23 @@ def keep_unseen(batch: DataFrame, key: Column, seen: DataFrame, seen_key: Column
     """Batch rows whose key equals no key of ``seen``.
 
     By default a NULL key never matches and is kept; with ``null_safe`` NULL
-    equals NULL. The stored keys are deduplicated with a partial aggregate
-    first, and the anti-join then reuses that partitioning.
+    equals NULL. Rows with a NULL key get an id beside it, so that they spread
+    over all tasks of the join. Stored keys are joined as they are, repeats
+    included, which leaves Spark free to split a key that many rows share.
     """
-    stored = seen.select(seen_key.alias(_SEEN)).distinct()
     keyed = batch.withColumn(_KEY, key)
-    cond = F.col(_KEY).eqNullSafe(F.col(_SEEN)) if null_safe else F.col(_KEY) == F.col(_SEEN)
-    return keyed.join(stored, cond, "left_anti").drop(_KEY)
+    stored = seen.select(seen_key.alias(_SEEN))
+    if null_safe:
+        return keyed.join(stored, F.col(_KEY).eqNullSafe(F.col(_SEEN)), "left_anti").drop(_KEY)
+    spread = F.when(F.col(_KEY).isNull(), F.monotonically_increasing_id())
+    keyed = keyed.withColumn(_SPREAD, F.struct(F.col(_KEY).alias("key"), spread.alias("id")))
+    stored = stored.where(F.col(_SEEN).isNotNull()).select(F.struct(F.col(_SEEN).alias("key"), F.lit(None).cast("long").alias("id")).alias(_SEEN))
+    return keyed.join(stored, F.col(_SPREAD) == F.col(_SEEN), "left_anti").drop(_KEY, _SPREAD)
+
+
+def only_keys_of(stored: DataFrame, page: DataFrame, key: Column) -> DataFrame:
+    """Stored rows with a key of ``page``, which is one listing page and thus small enough to send to all tasks."""
+    return stored.join(F.broadcast(page.select(key.alias(_SEEN))), key == F.col(_SEEN), "left_semi")
 
 
 def new_per_key(

@@ -1,14 +1,15 @@
-"""Ranks, pages and top-k.
-
-A page of a newest-first order first bounds the event time: rows older than
-the bound cannot reach the page, and the bound reaches the scan as a pushed
-filter. Shallow pages take the exact k-th newest time from a one-column top-k
-and then a top-k (``TakeOrderedAndProject``) of the survivors. Deeper pages
-take the bound from hourly row counts and rank the survivors, like whole
-tables, with a distributed range-partitioned sort: the sorted rows are
-checkpointed so that partition contents are fixed, each partition is counted,
-and a row's rank is the count of the partitions before it plus its place in
-its own partition. No step pulls an unbounded number of rows into one task.
+"""Ranks and pages.
+
+A row's rank in a newest-first order is the number of rows in earlier groups
+plus its place in its own group, where a group shares the event time and the
+entry number, with which the order begins. Counting groups reads two columns,
+and numbering rows within groups needs no task to hold more than one group, so
+whole tables are ranked without a global sort and without stored copies.
+
+A page first bounds the event time: counts of rows per hour tell the newest
+hour that the page can't reach past, and the bound reaches the scan as a pushed
+filter. The rows from that hour on are ranked like a whole table. Pages work
+alike at every depth.
 """
 
 from __future__ import annotations
@@ -19,33 +20,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsync.functions.time import NO_MARK, ntz_literal
+from trailsync.operators.ordering import entry_number
 from trailsync.schema import EVENT_TIME
-from trailsync.session import checkpoint_folder
 
-# Deepest rank served by top-k steps. Each task keeps this many rows in a heap
-# and one task merges every task's heap, so deeper pages bound the time by
-# hourly counts and rank their candidates with the distributed sort instead.
-MAX_TOP_K = 10_000
-
-_ROW_ID = "_row_id"
-_PART = "_part"
-_OFFSET = "_offset"
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
+_PLACE = "_place"
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rn") -> DataFrame:
-    """Every row with its 1-based rank in ``order``, as a bigint column."""
-    checkpoint_folder(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn(_ROW_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = F.shiftright(F.col(_ROW_ID), _LOCAL_BITS)
-    local = F.col(_ROW_ID).bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    sizes = tagged.groupBy(part.alias(_PART)).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    # One row per sorted partition: its size is bounded by the partition count,
-    # not by the data, so it is safe to broadcast.
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
-    ranked = tagged.join(F.broadcast(offsets), part == F.col(_PART))
-    return ranked.withColumn(name, F.col(_OFFSET) + local + 1).drop(_ROW_ID, _PART, _OFFSET)
+    """Every row with its 1-based rank in ``order``, as a bigint column.
+
+    ``order`` begins with the event time, newest first and NULL before all, and
+    the entry number, highest first and NULL last.
+    """
+    keys = {"_time": F.col(EVENT_TIME), "_entry": entry_number()}
+    groups = df.groupBy(*(c.alias(k) for k, c in keys.items())).agg(F.count(F.lit(1)).alias("_n"))
+    groups = groups.withColumn("_hour", _hour_number(F.col("_time")))
+    newest = F.col("_hour").desc_nulls_first()
+    # One row per hour of data: bounded by the time span, not by the row count.
+    hours = groups.groupBy("_hour").agg(F.sum("_n").alias("_n")).select(
+        F.col("_hour").alias("_of_hour"), _sum_before(Window.orderBy(newest)).alias("_newer")
+    )
+    in_hour = Window.partitionBy("_hour").orderBy(F.col("_time").desc_nulls_first(), F.col("_entry").desc_nulls_last())
+    starts = groups.withColumn("_start", _sum_before(in_hour)).join(hours, F.col("_hour").eqNullSafe(F.col("_of_hour")))
+    starts = starts.select(*keys, (F.col("_start") + F.col("_newer")).alias("_start"))
+    placed = df.withColumn(_PLACE, F.row_number().over(Window.partitionBy(*keys.values()).orderBy(*order)))
+    same = keys["_time"].eqNullSafe(F.col("_time")) & keys["_entry"].eqNullSafe(F.col("_entry"))
+    return placed.join(starts, same).withColumn(name, F.col("_start") + F.col(_PLACE)).drop(_PLACE, "_start", *keys)
+
+
+def _sum_before(window) -> Column:
+    """Rows counted in ``_n`` before the current row of a window."""
+    return F.coalesce(F.sum("_n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
 def rank_range(
@@ -54,29 +59,10 @@ def rank_range(
     """Rows ranked ``first`` to ``last`` (1-based, inclusive) with their rank as int."""
     if last < first:
         return df.limit(0).withColumn(name, F.lit(None).cast("int"))
-    if last <= MAX_TOP_K:
-        top = df.orderBy(*order).offset(first - 1).limit(last - first + 1)
-        # At most last - first + 1 rows, already in one partition after the top-k.
-        position = F.row_number().over(Window.orderBy(*order))
-        return top.withColumn(name, (position + (first - 1)).cast("int"))
     ranked = rank_all(df, order, name)
     return ranked.where(F.col(name).between(first, last)).withColumn(name, F.col(name).cast("int"))
 
 
-def newest_time_bound(df: DataFrame, k: int, time_col: str = EVENT_TIME) -> Column:
-    """Scalar subquery: the k-th newest ``time_col`` value (NULLs first).
-
-    Rows older than this bound cannot be among the first k rows of any order
-    that sorts by ``time_col`` descending first, because at least k rows come
-    before them. When there are fewer than k rows, or the k-th time is NULL,
-    the bound is the lowest possible time, so nothing is excluded. The
-    subquery reads a single column and reaches parquet scans as a pushed
-    filter, so a page of the newest rows reads only the newest row groups.
-    """
-    kth = df.select(time_col).orderBy(F.col(time_col).desc_nulls_first()).offset(k - 1).limit(1)
-    return kth.agg(F.coalesce(F.max(time_col), ntz_literal(NO_MARK))).scalar()
-
-
 def at_or_after(df: DataFrame, bound: Column, time_col: str = EVENT_TIME, date_col: str = "event_date") -> DataFrame:
     """Rows whose time is NULL or at or after ``bound``.
 
@@ -94,7 +80,7 @@ def _hour_number(col: Column) -> Column:
     return F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")) * 24 + F.hour(col)
 
 
-def hourly_time_bound(df: DataFrame, k: int, time_col: str = EVENT_TIME) -> Column:
+def time_bound(df: DataFrame, k: int, time_col: str = EVENT_TIME) -> Column:
     """Scalar subquery: the start of the newest hour by which, counting from the
     newest rows (NULL times first), at least k rows are seen.
 
@@ -113,12 +99,6 @@ def hourly_time_bound(df: DataFrame, k: int, time_col: str = EVENT_TIME) -> Colu
     return hour.select(F.coalesce(start, ntz_literal(NO_MARK))).scalar()
 
 
-def time_bound(df: DataFrame, k: int, time_col: str = EVENT_TIME) -> Column:
-    """A time before which no row is among the first k newest: exact for
-    shallow pages, by hourly counts for deep ones."""
-    return newest_time_bound(df, k, time_col) if k <= MAX_TOP_K else hourly_time_bound(df, k, time_col)
-
-
 def page_bounds(page: int, size: int, growing: bool = False) -> tuple[int, int]:
     """First and last rank of a page.
 

@@ -2,27 +2,24 @@
 
 The listing pairs every trail event with its SQL text (a left join on session
 and instant, text cut to 4,000 code points) and ranks the joined rows by the
-recency ORDER. A page of it is a top-k: a one-column scalar subquery first
-finds the k-th newest event time, and that bound is pushed into both parquet
-scans, so the join only sees the newest events and their records. Pages
-deeper than the top-k limit bound the time by hourly counts and rank only
-their candidates with a distributed sort.
+recency ORDER. For a page, a one-column scalar subquery first counts events per
+hour to find how far back the page can reach. That bound is pushed into both
+parquet scans, so the join only sees those events and their records.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailsync.functions.requests import page_number, page_reason
 from trailsync.functions.time import on_day
 from trailsync.operators import enrich
-from trailsync.operators.ordering import joined_order, order_of
+from trailsync.operators.ordering import joined_order, order_of, recency_order
 from trailsync.operators.paging import (
-    MAX_TOP_K,
     at_or_after,
     check_page,
     page_bounds,
@@ -37,10 +34,6 @@ from trailsync.sources.tables import read_table
 
 PAGE_SIZE = 100
 
-# Pages up to this many listing rows are broadcast when answering many page
-# requests at once; the bound is on rows, so its size does not grow with data.
-BROADCAST_LISTING_ROWS = 10_000
-
 # Answered page requests: the request, then its page of the listing.
 SERVED_SCHEMA = T.StructType(
     [T.StructField("request_id", T.LongType()), T.StructField("page", T.IntegerType())]
@@ -64,9 +57,8 @@ def listing(trail: DataFrame, detail: DataFrame, first: int = 1, last: int | Non
     """Joined rows ranked ``first`` to ``last`` in ORDER, with ``rn``.
 
     Each trail row yields at least one joined row, and ORDER starts with the
-    event time, so only events at or after the ``last``-th newest event time
-    can reach rank ``last``; older ones are filtered out before the join.
-    Shallow pages then take a top-k; deep ones rank only these candidates.
+    event time, so events older than the hour of the ``last``-th newest one
+    can't reach rank ``last`` and are filtered out before the join.
     """
     if last is not None:
         bound = time_bound(trail, last)
@@ -197,6 +189,22 @@ def filter_current_day(spark: SparkSession, folder: str, as_of: dt.date | str |
     return trail_of(spark, folder).where(on_day(EVENT_TIME, as_of))
 
 
+def newest_page_per_user(spark: SparkSession, folder: str, size: int = PAGE_SIZE) -> DataFrame:
+    """Each OS user's newest ``size`` joined events, numbered from 1; NULL is a user of its own.
+
+    The ORDER begins with time, entry and session, and each event gives one joined
+    row or more, so only a user's first events on those three are joined.
+    Spark limits both ranks before it shuffles, so a busy user costs little.
+    """
+    trail = trail_of(spark, folder)
+    by_user = Window.partitionBy("os_username")
+    place = F.rank().over(by_user.orderBy(*recency_order([EVENT_TIME, "entry_id"])[:2], F.col("sessionid").asc_nulls_last()))
+    first = trail.withColumn("rnum", place).where(F.col("rnum") <= size).drop("rnum")
+    joined = enrich.attach_sql_text(first, detail_of(spark, folder))
+    ranked = joined.withColumn("rnum", F.row_number().over(by_user.orderBy(*joined_order(joined))))
+    return ranked.where(F.col("rnum") <= size).select(*TRAIL_COLUMNS, SQL_TEXT, "rnum")
+
+
 def invalid_page_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Listing requests whose page text is not a usable page number, with the reason."""
     requests = read_table(spark, folder, "page_requests")
@@ -205,34 +213,30 @@ def invalid_page_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def serve_page_requests(spark: SparkSession, folder: str) -> DataFrame:
+def serve_page_requests(spark: SparkSession, folder: str, log: str = "page_requests") -> DataFrame:
     """Answer a log of listing requests: each valid request gets its page.
 
     Retries (same request id and page) are answered once. All requested pages
-    come from one ranking of the listing up to the deepest page asked for;
-    each listing row knows its page number, so requests meet their rows in an
-    equi-join rather than one query per page.
+    come from one ranking of the listing, no deeper than the deepest page that
+    has rows; each listing row knows its page number, so requests meet their
+    rows in an equi-join rather than one query per page.
     """
-    requests = read_table(spark, folder, "page_requests")
+    requests = read_table(spark, folder, log)
     valid = (
         requests.where(page_reason("page").isNull())
         .dropDuplicates(["request_id", "page"])
         .select("request_id", page_number("page").alias("page"))
+        .distinct()
     )
-    deepest = valid.agg(F.max("page")).first()[0]
     trail, detail = trail_of(spark, folder), detail_of(spark, folder)
-    if deepest is not None and PAGE_SIZE * deepest > MAX_TOP_K:
-        # Pages past the end hold no rows; clamp the depth to rank by the
-        # listing's length rather than by whatever page a client asked for.
-        last_page = -(-listing_length(trail, detail) // PAGE_SIZE)
-        valid = valid.where(F.col("page") <= last_page)
-        deepest = min(deepest, last_page)
-    if not deepest:
+    last_page = -(-listing_length(trail, detail) // PAGE_SIZE)
+    valid = valid.where(F.col("page") <= last_page)
+    deepest = valid.agg(F.max("page")).first()[0]
+    if deepest is None:
         return _empty_served(spark)
+    asked = valid.select(F.col("page").alias("_page")).distinct()
     rows = listing(trail, detail, 1, PAGE_SIZE * int(deepest))
-    rows = rows.withColumn("_page", (F.floor((F.col("rn") - 1) / PAGE_SIZE) + 1).cast("int"))
-    if PAGE_SIZE * int(deepest) <= BROADCAST_LISTING_ROWS:
-        rows = F.broadcast(rows)
+    rows = rows.withColumn("_page", (F.floor((F.col("rn") - 1) / PAGE_SIZE) + 1).cast("int")).join(asked, "_page", "left_semi")
     served = valid.join(rows, valid["page"] == rows["_page"])
     return served.select(
         "request_id",
@@ -244,6 +248,11 @@ def serve_page_requests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def serve_page_requests_deep(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer the log of requests that go far back in the listing."""
+    return serve_page_requests(spark, folder, "deep_page_requests")
+
+
 def _empty_served(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], SERVED_SCHEMA)
 
@@ -364,6 +373,21 @@ SELECT request_id, page, requested_at, reason FROM (
 """
 
 # Every valid request answered with its page of the listing.
+SERVE_PAGE_REQUESTS_DEEP_SQL = f"""
+WITH valid AS (
+  SELECT DISTINCT request_id, CASE WHEN coalesce(page, '') = '' THEN 1 ELSE TRY_CAST(page AS HUGEINT) END AS page
+  FROM deep_page_requests WHERE coalesce(page, '') = '' OR regexp_full_match(page, '[+-]?[0-9]+')
+), ranked AS ({RANKED_LISTING_SQL})
+SELECT v.request_id, CAST(v.page AS INTEGER) AS page, r.* EXCLUDE (rn), CAST(r.rn AS INTEGER) AS rn,
+       CAST(r.rn - (v.page - 1) * 100 AS INTEGER) AS rnum
+FROM valid v JOIN ranked r ON v.page = (r.rn - 1) // 100 + 1
+"""
+
+NEWEST_PAGE_PER_USER_SQL = f"""
+SELECT *, CAST(row_number() OVER (PARTITION BY os_username ORDER BY {JOINED_ORDER_SQL}) AS INTEGER) AS rnum
+FROM ({JOINED_ROWS_SQL}) joined QUALIFY rnum <= 100
+"""
+
 SERVE_PAGE_REQUESTS_SQL = f"""
 WITH retried AS (SELECT DISTINCT request_id, page FROM page_requests),
 valid AS (

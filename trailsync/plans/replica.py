@@ -4,13 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from trailsync.functions.text import truncate_text
 from trailsync.operators.dedup import keep_unseen
 from trailsync.operators.ordering import JOINED_LEADING, order_of
 from trailsync.operators.paging import at_or_after, time_bound
-from trailsync.schema import APPEND_REPLICA_COLUMNS, EVENT_TIME, KEYED_REPLICA_SCHEMA, SQL_TEXT, TRAIL_COLUMNS
+from trailsync.plans.listing import JOINED_ORDER_SQL, JOINED_ROWS_SQL
+from trailsync.plans.replication import first_new_per_key
+from trailsync.schema import (
+    APPEND_REPLICA_COLUMNS,
+    EVENT_TIME,
+    KEYED_REPLICA_SCHEMA,
+    SESSION,
+    SQL_TEXT,
+    TRAIL_COLUMNS,
+    TRAIL_SCHEMA,
+    width_of,
+)
+from trailsync.session import work_folder
 from trailsync.sources.json_export import as_json, write_json_lines
-from trailsync.sources.tables import ensure_table, read_table, replace_from_self, table_path
+from trailsync.sources.tables import ensure_table, overwrite, read_table, replace_from_self, table_path
 
 # ---------------------------------------------------------------- operators
 
@@ -19,11 +33,12 @@ def distinct_values(df: DataFrame, column: str, ignore_case: bool = False) -> Da
     """Distinct values of one column, NULL forming one row.
 
     Comparison is binary. ``ignore_case`` lower-cases first (Unicode default
-    case mapping, one character at a time, no locale) and returns the
+    case mapping, one character at a time, no locale; so a final sigma is
+    no letter of its own) and returns the
     lower-cased values. A partial aggregate runs before the shuffle, so a
     value held by most rows still costs one row per task.
     """
-    c = F.lower(F.col(column)) if ignore_case else F.col(column)
+    c = F.lower(F.translate(column, "Σ", "σ")) if ignore_case else F.col(column)
     return df.select(c.alias(column)).distinct()
 
 
@@ -116,15 +131,88 @@ def dedupe_replica_append(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_events(_appended(spark, folder))
 
 
-def repair_append_replica(spark: SparkSession, path: str) -> None:
-    """Replace an append replica's rows with its distinct events, keeping the
-    23-column layout; positions no longer apply and become NULL."""
+def repair_append_replica(spark: SparkSession, path: str) -> DataFrame:
+    """Replace an append replica's rows with one stored row of each distinct event, all 23 columns unchanged.
+
+    Returns the repaired replica. The old table is kept beside it.
+    """
     replica = spark.read.parquet(path)
-    events = distinct_events(replica)
-    rows = events.select(
-        *[F.col(c) if c in events.columns else F.lit(None).cast("int").alias(c) for c in APPEND_REPLICA_COLUMNS]
+    replace_from_self(replica.dropDuplicates([*TRAIL_COLUMNS, SQL_TEXT]).select(*APPEND_REPLICA_COLUMNS), path)
+    return spark.read.parquet(path)
+
+
+def with_newest_events(replica: DataFrame, trail: DataFrame, detail: DataFrame) -> DataFrame:
+    """Replica rows, those of sessions with a later event showing the newest one.
+
+    Such a row keeps its uuid and has no page position any more. Rows without a
+    session never change.
+    """
+    known = replica.where(F.col(SESSION).isNotNull())
+    newest = first_new_per_key(trail.where(F.col(SESSION).isNotNull()), detail, SESSION)
+    newest = newest.select(F.struct(*TRAIL_COLUMNS, SQL_TEXT).alias("_newest"), F.col(SESSION).alias("_session"))
+    later = F.coalesce(F.col("_newest")[EVENT_TIME] > F.col(EVENT_TIME), F.lit(False))
+    taken = {c: F.when(later, F.col("_newest")[c]).otherwise(F.col(c)) for c in [*TRAIL_COLUMNS, SQL_TEXT]}
+    taken["rnum"] = F.when(~later, F.col("rnum"))
+    shown = known.join(newest, F.col(SESSION) == F.col("_session"), "left").select(*(taken.get(c, F.col(c)).alias(c) for c in replica.columns))
+    return shown.union(replica.where(F.col(SESSION).isNull()))
+
+
+def with_late_text(replica: DataFrame, detail: DataFrame) -> DataFrame:
+    """Replica rows, those without SQL text given that of their raw records: the smallest
+    by code point after the cut to 4,000, which the listing puts first."""
+    texts = (
+        detail.where(F.col(SESSION).isNotNull() & F.col(SQL_TEXT).isNotNull())
+        .groupBy(F.col(SESSION).alias("_session"), F.col(EVENT_TIME).alias("_time"))
+        .agg(F.min(truncate_text(SQL_TEXT)).alias("_text"))
     )
-    replace_from_self(rows, path)
+    bare = replica.where(F.col(SQL_TEXT).isNull())
+    found = bare.join(texts, (F.col(SESSION) == F.col("_session")) & (F.col(EVENT_TIME) == F.col("_time")), "left")
+    found = found.select(*(F.col("_text").alias(c) if c == SQL_TEXT else F.col(c) for c in replica.columns))
+    return found.union(replica.where(F.col(SQL_TEXT).isNotNull()))
+
+
+def coverage_by_day(trail: DataFrame, keyed: DataFrame, appended: DataFrame) -> DataFrame:
+    """For each day of ``trail``: its distinct events, and how many of them either replica holds.
+
+    Events are compared on the 20 trail columns, cut to the replica's widths.
+    One aggregation over all three tables finds what they share.
+    """
+    cut = [F.left(c, F.lit(width_of(c))).alias(c) if isinstance(TRAIL_SCHEMA[c].dataType, StringType) else F.col(c) for c in TRAIL_COLUMNS]
+    marks = ("in_trail", "in_keyed", "in_append")
+    all_rows = None
+    for mark, table in zip(marks, (trail, keyed, appended), strict=True):
+        rows = table.select(*cut, *(F.lit(m == mark).alias(m) for m in marks))
+        all_rows = rows if all_rows is None else all_rows.union(rows)
+    events = all_rows.groupBy(*TRAIL_COLUMNS).agg(*(F.max(m).alias(m) for m in marks)).where("in_trail")
+    return events.groupBy(F.to_date(EVENT_TIME).alias("event_date")).agg(
+        F.count(F.lit(1)).alias("source_events"), F.count_if("in_keyed").alias("keyed_events"), F.count_if("in_append").alias("append_events")
+    )
+
+
+def replica_coverage_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete both replicas are, day by day."""
+    return coverage_by_day(read_table(spark, folder, "audit_trail"), _keyed(spark, folder), _appended(spark, folder))
+
+
+def refresh_replica_sessions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write the keyed replica to ``target`` with each stored session at its newest event, and return it."""
+    trail, detail = read_table(spark, folder, "audit_trail"), read_table(spark, folder, "audit_detail")
+    return _written(with_newest_events(_keyed(spark, folder), trail, detail), target)
+
+
+def fill_late_sql_text(spark: SparkSession, path: str, detail: DataFrame) -> DataFrame:
+    """Complete the keyed replica at ``path`` with SQL texts that came late, and return it.
+
+    The old table is kept beside it.
+    """
+    replace_from_self(with_late_text(spark.read.parquet(path), detail), path)
+    return spark.read.parquet(path)
+
+
+def _written(rows: DataFrame, target: str | None) -> DataFrame:
+    target = target or work_folder(rows.sparkSession, "replica")
+    overwrite(rows, target)
+    return rows.sparkSession.read.parquet(target)
 
 
 def replica_append_missing(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,3 +257,33 @@ WHERE event_timestamp <= (SELECT max(event_timestamp) FROM replica_append)
 EXCEPT
 SELECT {_TRAIL_LIST} FROM replica_append
 """
+
+REFRESH_REPLICA_SESSIONS_SQL = f"""
+WITH newest AS (
+  SELECT * FROM ({JOINED_ROWS_SQL}) joined WHERE sessionid IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sessionid ORDER BY {JOINED_ORDER_SQL}) = 1
+)
+SELECT n.* EXCLUDE (sql_text), CAST(NULL AS INTEGER) AS rnum, r.uuid, n.sql_text
+FROM replica_keyed r JOIN newest n ON r.sessionid = n.sessionid AND n.event_timestamp > r.event_timestamp
+UNION ALL BY NAME
+SELECT r.* FROM replica_keyed r WHERE NOT EXISTS (
+  SELECT 1 FROM newest n WHERE r.sessionid = n.sessionid AND n.event_timestamp > r.event_timestamp)
+"""
+
+REPLICA_COVERAGE_BY_DAY_SQL = """
+WITH cut AS (
+  SELECT 0 AS t, * FROM audit_trail
+  UNION ALL BY NAME SELECT 1 AS t, * EXCLUDE (rnum, uuid, sql_text) FROM replica_keyed
+  UNION ALL BY NAME SELECT 2 AS t, * EXCLUDE (rnum, rn, sql_text) FROM replica_append
+), events AS (
+  SELECT event_timestamp, bool_or(t = 0) AS here, bool_or(t = 1) AS keyed, bool_or(t = 2) AS appended FROM cut
+  GROUP BY event_timestamp, event_timestamp_utc, return_code, left(client_program_name, 255),
+    left(audit_type, 50), left(sessionid, 50), left(os_username, 50), left(userhost, 50), left(terminal, 50),
+    left(instance_id, 50), left(dbid, 50), left(authentication_type, 50), left(dbusername, 50), left(entry_id, 50),
+    left(statement_id, 50), left(action_name, 50), left(os_process, 50), left(transaction_id, 50), left(scn, 50),
+    left(object_schema, 50)
+)
+SELECT CAST(event_timestamp AS DATE) AS event_date, count(*) AS source_events,
+  count_if(keyed) AS keyed_events, count_if(appended) AS append_events
+FROM events WHERE here GROUP BY 1
+"""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trailsync.functions.time import before_all, minus_hours, ntz_literal, truncate_to_millis
 from trailsync.operators import conform as conform_ops
-from trailsync.operators.dedup import first_per_key, keep_unseen, leaders_per_key, new_per_key
+from trailsync.operators.dedup import first_per_key, keep_unseen, leaders_per_key, new_per_key, only_keys_of
 from trailsync.operators.enrich import attach_sql_text
 from trailsync.operators.layout import append_layout, keyed_layout, wide_layout
 from trailsync.operators.ordering import entry_number, joined_order
@@ -225,7 +225,8 @@ def sync_by_session_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def poll_sync_by_session(spark: SparkSession, folder: str) -> DataFrame:
     """One poll: page 1 of the listing, rows of sessions the replica lacks."""
-    return keyed_layout(by_session(_page(spark, folder), _keyed(spark, folder)), rnum="rnum")
+    page = _page(spark, folder)
+    return keyed_layout(by_session(page, only_keys_of(_keyed(spark, folder), page, F.col(SESSION))), rnum="rnum")
 
 
 def sync_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +243,8 @@ def sync_by_timestamp_ms(spark: SparkSession, folder: str) -> DataFrame:
 
 def poll_sync_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """One poll: page 1 of the listing, rows of instants the replica lacks."""
-    return keyed_layout(by_instant(_page(spark, folder), _keyed(spark, folder)), rnum="rnum")
+    page = _page(spark, folder)
+    return keyed_layout(by_instant(page, only_keys_of(_keyed(spark, folder), page, F.col(EVENT_TIME))), rnum="rnum")
 
 
 def incremental_by_instant(

@@ -8,8 +8,10 @@ itself, or overwrite the partitions of one batch, so reruns are repeatable.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -47,6 +49,8 @@ def read_jdbc(
     text before it crosses the network. Filters and column pruning applied
     to the result are pushed into the generated SQL.
     """
+    if partition_column is not None and (lower_bound is None or upper_bound is None):
+        raise ValueError("partition_column needs lower_bound and upper_bound")
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).option("fetchsize", fetch_size)
     if partition_column is not None:
         reader = (
@@ -98,7 +102,17 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a parquet table, matching columns by name."""
+    """Append rows to a parquet table, matching columns by name.
+
+    Fails if the table exists and has other columns or types.
+    """
+    try:
+        there = df.sparkSession.read.parquet(path)
+    except AnalysisException:
+        there = None  # no table yet
+    if there is not None:
+        columns = [c for c in there.columns if c in df.columns]
+        check_schema(df.select(*columns, *(c for c in df.columns if c not in columns)), there.schema, f"rows for {path}")
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -118,13 +132,22 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
-def replace_from_self(df: DataFrame, path: str) -> None:
-    """Overwrite a table with rows computed from that same table.
+def replace_from_self(df: DataFrame, path: str) -> str:
+    """Replace a table with rows computed from that same table.
 
-    The rows are checkpointed first, so the overwrite no longer reads the
-    files it deletes.
+    The rows are first written beside it, and then both change names, so a
+    failure leaves the old rows readable. Returns where the old table now lies;
+    it is kept.
     """
-    df.checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    spark = df.sparkSession
+    new, old = (f"{path.rstrip('/')}.{kind}-{uuid.uuid4().hex}" for kind in ("new", "old"))
+    df.write.parquet(new)
+    at = spark._jvm.org.apache.hadoop.fs.Path
+    files = at(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    for source, target in ((path, old), (new, path)):
+        if not files.rename(at(source), at(target)):
+            raise OSError(f"{source} can't be renamed to {target}")
+    return old
 
 
 def jdbc_column_types(schema: T.StructType) -> str:

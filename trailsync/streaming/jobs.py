@@ -1,10 +1,11 @@
 """Stream jobs over a tables folder, run until the available input is processed.
 
-Each job reads ``audit_trail`` as a file stream, keeps its output and its
-checkpoint in a fresh folder under the shared checkpoint folder, runs with an
-``availableNow`` trigger, and returns what the stream stored. In production
-the same ``start_*`` functions run with a processing-time trigger against
-the folder where trail files arrive.
+Each job reads trail files as a stream and returns what the stream stored. It
+keeps its output and its progress in the folder ``work``: called again with the
+same one, it takes up where it stopped and adds only what has arrived since.
+Without one it starts in a fresh folder under the shared checkpoint folder. In
+production the same ``start_*`` functions run with a processing-time trigger
+against the folder where trail files arrive.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from trailsync.streaming.replication import (
     NEWER_POLICY,
     LAYOUTS,
     SESSION_POLICY,
+    adopt_replica,
     current_page,
     run_to_end,
     start_latest_page,
@@ -28,17 +30,23 @@ from trailsync.streaming.replication import (
 )
 
 
-def trail_files(folder: str) -> str:
-    """Stream source path of a tables folder's trail (a file or a folder of files)."""
-    return f"{folder.rstrip('/')}/audit_trail.parque[t]"
+def trail_files(folder: str, names: str = "audit_trail") -> str:
+    """Stream source path of a tables folder's trail: the tables that the pattern ``names`` fits."""
+    return f"{folder.rstrip('/')}/{names}.parque[t]"
 
 
-def _synced(spark: SparkSession, folder: str, name: str, policy: str, replica: str | None) -> DataFrame:
-    work = work_folder(spark, name)
+def _details(spark: SparkSession, folder: str):
+    return lambda: read_table(spark, folder, "audit_detail")
+
+
+def _synced(
+    spark: SparkSession, folder: str, policy: str, replica: str | None, work: str | None, names: str = "audit_trail"
+) -> DataFrame:
+    work = work or work_folder(spark, f"stream-{policy}")
     query = start_sync(
         spark,
-        trail_files(folder),
-        read_table(spark, folder, "audit_detail"),
+        trail_files(folder, names),
+        _details(spark, folder),
         f"{work}/rows",
         f"{work}/checkpoint",
         policy,
@@ -49,33 +57,48 @@ def _synced(spark: SparkSession, folder: str, name: str, policy: str, replica: s
     return stored_rows(spark, f"{work}/rows", layout).select(*layout.fieldNames())
 
 
-def stream_sync_by_session(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sync_by_session(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Rows a session-keyed replication stream adds to the keyed replica."""
-    return _synced(spark, folder, "stream_sync_by_session", SESSION_POLICY, "replica_keyed")
+    return _synced(spark, folder, SESSION_POLICY, "replica_keyed", work)
 
 
-def stream_sync_by_timestamp(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sync_by_timestamp(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Rows an instant-keyed replication stream adds to the keyed replica."""
-    return _synced(spark, folder, "stream_sync_by_timestamp", INSTANT_POLICY, "replica_keyed")
+    return _synced(spark, folder, INSTANT_POLICY, "replica_keyed", work)
 
 
-def stream_sync_append_all(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sync_append_all(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Rows an append replication stream adds: every joined event once."""
-    return _synced(spark, folder, "stream_sync_append_all", APPEND_POLICY, None)
+    return _synced(spark, folder, APPEND_POLICY, None, work)
 
 
-def stream_sync_if_newer(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sync_if_newer(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Rows a high-water-mark stream adds to the append replica."""
-    return _synced(spark, folder, "stream_sync_if_newer", NEWER_POLICY, "replica_append")
+    return _synced(spark, folder, NEWER_POLICY, "replica_append", work)
+
+
+def stream_sync_by_session_restart(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Rows a session-keyed stream adds when it is stopped after two trail files and resumed with all four."""
+    work = work or work_folder(spark, "stream-restart")
+    for names in ("trail_file_[12]", "trail_file_[1234]"):
+        rows = _synced(spark, folder, SESSION_POLICY, "replica_keyed", work, names)
+    return rows
+
+
+def replica_after_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The append replica as its readers see it once a stream has added all trail files to it."""
+    work = work or work_folder(spark, "replica-after-stream")
+    adopt_replica(read_table(spark, folder, "replica_append"), f"{work}/rows", APPEND_POLICY)
+    return _synced(spark, folder, APPEND_POLICY, None, work, "trail_file_[1234]")
 
 
-def stream_latest_page(spark: SparkSession, folder: str) -> DataFrame:
+def stream_latest_page(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The first listing page as the stream last published it."""
-    work = work_folder(spark, "stream_latest_page")
+    work = work or work_folder(spark, "stream_latest_page")
     query = start_latest_page(
         spark,
         trail_files(folder),
-        read_table(spark, folder, "audit_detail"),
+        _details(spark, folder),
         f"{work}/pages",
         f"{work}/checkpoint",
     )
@@ -83,16 +106,16 @@ def stream_latest_page(spark: SparkSession, folder: str) -> DataFrame:
     return current_page(spark, f"{work}/pages")
 
 
-def stream_distinct_os_usernames(spark: SparkSession, folder: str) -> DataFrame:
+def stream_distinct_os_usernames(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Distinct OS users seen by the stream."""
-    work = work_folder(spark, "stream_distinct_os_usernames")
+    work = work or work_folder(spark, "stream_distinct_os_usernames")
     run_to_end(landing.start_distinct_users(spark, trail_files(folder), f"{work}/users", f"{work}/checkpoint"))
     return landing.users_seen(spark, f"{work}/users")
 
 
-def stream_ingest_audit_trail(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ingest_audit_trail(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The trail landed by a stream, partitioned by event day."""
-    work = work_folder(spark, "stream_ingest_audit_trail")
+    work = work or work_folder(spark, "stream_ingest_audit_trail")
     run_to_end(landing.start_landing(spark, trail_files(folder), f"{work}/trail", f"{work}/checkpoint"))
     return landing.landed_rows(spark, f"{work}/trail")
 

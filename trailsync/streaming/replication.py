@@ -1,7 +1,7 @@
 """Continuous replication of the audit trail with Structured Streaming.
 
 Trail files are read as a stream in arrival order; each micro-batch is joined
-to the (static) detail records and handed to a replication policy inside
+to the detail records there are by then and handed to a replication policy inside
 ``foreachBatch``. The replica's state is its initial rows plus every row the
 stream stored before; the stream writes each micro-batch into its own
 ``batch_id`` partition with dynamic overwrite, so a micro-batch replayed after
@@ -11,6 +11,8 @@ makes a restarted query resume after the last committed micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trailsync.operators.enrich import attach_sql_text
 from trailsync.operators.layout import append_layout, keyed_layout
 from trailsync.operators.ordering import joined_order
-from trailsync.operators.paging import newest_time_bound, rank_range
+from trailsync.operators.paging import rank_range, time_bound
 from trailsync.plans import replication as policies
 from trailsync.schema import (
     APPEND_REPLICA_SCHEMA,
@@ -85,6 +87,16 @@ def stored_rows(spark: SparkSession, target: str, schema: T.StructType) -> DataF
     return spark.read.schema(with_batch(schema)).parquet(target)
 
 
+def adopt_replica(replica: DataFrame, target: str, policy: str) -> None:
+    """Make an existing replica the beginning of a stream's own table at ``target``.
+
+    Its rows become the partition before the first micro-batch. A repeated call
+    replaces them by themselves, so it is safe before every start.
+    """
+    rows = replica.select(*LAYOUTS[policy].fieldNames()).withColumn(BATCH, F.lit(-1).cast("long"))
+    overwrite_partitions(rows, target, [BATCH])
+
+
 def _prepare_target(spark: SparkSession, target: str, schema: T.StructType) -> None:
     spark.createDataFrame([], with_batch(schema)).write.mode("ignore").partitionBy(BATCH).parquet(target)
 
@@ -121,7 +133,7 @@ def rows_for_batch(policy: str, trail: DataFrame, detail: DataFrame, state: Data
 def start_sync(
     spark: SparkSession,
     source: str,
-    detail: DataFrame,
+    detail: Callable[[], DataFrame],
     target: str,
     checkpoint: str,
     policy: str,
@@ -134,7 +146,8 @@ def start_sync(
 
     ``replica`` holds the rows already stored before the stream (read, never
     written); new rows land at ``target``, one partition per micro-batch.
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
+    ``detail`` is called for each micro-batch, so records that arrive later
+    are found. ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
     what is available, then stop).
     """
     schema = LAYOUTS[policy]
@@ -144,7 +157,7 @@ def start_sync(
     def process(batch: DataFrame, batch_id: int) -> None:
         earlier = stored_rows(spark, target, schema).where(F.col(BATCH) != batch_id).select(*columns)
         state = earlier if replica is None else replica.select(*columns).unionByName(earlier)
-        rows = rows_for_batch(policy, batch, detail, state).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        rows = rows_for_batch(policy, batch, detail(), state).withColumn(BATCH, F.lit(batch_id).cast("long"))
         # One write evaluates the rows once, so each UUID is drawn once. The
         # state reads only other batches' partitions, and the new partition is
         # committed when the write ends, so reading and writing one table is safe.
@@ -158,7 +171,7 @@ def start_sync(
 def start_latest_page(
     spark: SparkSession,
     source: str,
-    detail: DataFrame,
+    detail: Callable[[], DataFrame],
     target: str,
     checkpoint: str,
     *,
@@ -176,9 +189,9 @@ def start_latest_page(
     _prepare_target(spark, target, PAGE_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        bound = newest_time_bound(batch, size)
+        bound = time_bound(batch, size)
         fresh = batch.where(F.col(EVENT_TIME).isNull() | (F.col(EVENT_TIME) >= bound))
-        joined = attach_sql_text(fresh, detail.where(F.col(EVENT_TIME) >= bound))
+        joined = attach_sql_text(fresh, detail().where(F.col(EVENT_TIME) >= bound))
         pages = stored_rows(spark, target, PAGE_SCHEMA)
         last_id = pages.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).scalar()
         previous = pages.where(F.col(BATCH) == last_id).select(*TRAIL_COLUMNS, SQL_TEXT)
