@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from xxhash import xxh64_intdigest
 
 from trailsync.llm.columns import add_columns
-from trailsync.session import work_folder
+from trailsync.llm.tables import saved
 
 SEED = 42
 
@@ -62,13 +62,6 @@ def linked_fingerprints(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     return met.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).distinct()
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """The rows as a table in the shared folder, so that a lost executor costs no earlier step."""
-    path = work_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the smallest node reachable) of each node in links ``a`` > ``b``.
 

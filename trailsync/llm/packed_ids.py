@@ -138,7 +138,8 @@ def write_packed(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0)
     pyarrow can write to. Each task writes one file under a name of its own and
     then gives it its final name, so a repeated task does no harm. The table
     ``folder/files`` lists the files in order. A null text is empty; null
-    ``doc_id`` come first; rows with equal ``doc_id`` follow by their text.
+    ``doc_id`` come first; those with equal ``doc_id``
+    stand in an order that their texts fix.
     """
     ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))

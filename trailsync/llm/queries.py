@@ -22,9 +22,10 @@ from trailsync.llm import (
     quality_rules,
     url_filter,
 )
+from trailsync.llm.tables import saved
 from trailsync.session import work_folder
 
-#: Parts of the web that a German and English corpus takes or leaves.
+#: Parts of the web that the corpus takes or leaves.
 URL_RULES = (
     ("allow", "com/"),
     ("block", "example.com/en/"),
@@ -62,7 +63,8 @@ def quality_filter(spark: SparkSession, folder: str) -> DataFrame:
 def tokens_by_context_limit(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Documents and tokens within each context limit."""
     counts = context_lengths.token_counts(table(spark, folder, "documents"), tokenizer_file(tokenizer))
-    return context_lengths.context_limits(context_lengths.length_histogram(counts))
+    histogram = saved(context_lengths.length_histogram(counts), "length-histogram")  # read twice, encoded once
+    return context_lengths.context_limits(histogram)
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
