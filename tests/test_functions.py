@@ -5,6 +5,8 @@ The SQL texts, timestamps and page texts below are made up for these tests.
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -259,3 +261,20 @@ def test_page_reason_and_cleaning_equal_plain_versions(spark):
     bits = ["UNLOCK", "unlock", "X", " ", "\t", "\x00", "\u00a0", "\u3000", "\ufeff", "\u0085", "\u2009", "é", "\n", "LOCK"]
     texts = ["".join(rng.choice(bits) for _ in range(rng.randint(0, 8))) for _ in range(400)] + [None]
     assert apply(spark, texts, clean_sql_text) == [python_clean(t) for t in texts]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r", "\u2028", "\u0085"])
+def test_text_after_a_line_break_is_no_part_of_a_value(spark, end):
+    from trailsync.functions.requests import page_reason
+    from trailsync.functions.time import parse_event_time
+
+    rows = spark.createDataFrame([("7" + end, "2026-03-05 14:02:11" + end, "3/5/2026 2:02:11 PM" + end)], "p string, a string, b string")
+    got = rows.select(page_reason("p"), parse_event_time("a"), parse_event_time("b")).first()
+    assert tuple(got) == ("not_integer", None, None)
+
+
+def test_sigma_has_one_lower_case_letter(spark):
+    from trailsync.plans.replica import distinct_values
+
+    users = spark.createDataFrame([("ΟΔΟΣ",), ("οδοσ",)], "os_username string")
+    assert [r[0] for r in distinct_values(users, "os_username", ignore_case=True).collect()] == ["οδοσ"]
