@@ -22,6 +22,7 @@ from trailsync.streaming.replication import (
     SESSION_POLICY,
     LAYOUTS,
     current_page,
+    published_pages,
     run_to_end,
     start_latest_page,
     start_sync,
@@ -146,6 +147,7 @@ def test_latest_page_stream_equals_batch_page(spark, tables, arrivals):
     expected = listing_page(trail, detail, 1)
     assert page.count() == 100
     assert page.exceptAll(expected).count() == 0
+    assert published_pages(spark, f"{work}/pages").select(BATCH_COL).distinct().count() == 2  # older pages went
 
 
 def test_distinct_users_and_landing(spark, tables, arrivals):

@@ -24,6 +24,8 @@ from trailsync.operators.ordering import entry_number
 from trailsync.schema import EVENT_TIME
 
 _PLACE = "_place"
+#: Ranges of up to so many ranks send their groups, of about 40 bytes each, to all tasks.
+MOST_SENT = 10_000
 
 
 def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rn") -> DataFrame:
@@ -32,8 +34,13 @@ def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rn") -> DataFr
     ``order`` begins with the event time, newest first and NULL before all, and
     the entry number, highest first and NULL last.
     """
-    keys = {"_time": F.col(EVENT_TIME), "_entry": entry_number()}
-    groups = df.groupBy(*(c.alias(k) for k, c in keys.items())).agg(F.count(F.lit(1)).alias("_n"))
+    groups = _group_starts(df).drop("_n")
+    return _numbered(df, order).join(groups, _in_group()).withColumn(name, F.col("_start") + F.col(_PLACE)).drop(_PLACE, *groups.columns)
+
+
+def _group_starts(df: DataFrame) -> DataFrame:
+    """Each group's ``_time`` and ``_entry``, its number of rows ``_n``, and the rows before it, ``_start``."""
+    groups = df.groupBy(F.col(EVENT_TIME).alias("_time"), entry_number().alias("_entry")).agg(F.count(F.lit(1)).alias("_n"))
     groups = groups.withColumn("_hour", _hour_number(F.col("_time")))
     newest = F.col("_hour").desc_nulls_first()
     # One row per hour of data: bounded by the time span, not by the row count.
@@ -42,10 +49,16 @@ def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rn") -> DataFr
     )
     in_hour = Window.partitionBy("_hour").orderBy(F.col("_time").desc_nulls_first(), F.col("_entry").desc_nulls_last())
     starts = groups.withColumn("_start", _sum_before(in_hour)).join(hours, F.col("_hour").eqNullSafe(F.col("_of_hour")))
-    starts = starts.select(*keys, (F.col("_start") + F.col("_newer")).alias("_start"))
-    placed = df.withColumn(_PLACE, F.row_number().over(Window.partitionBy(*keys.values()).orderBy(*order)))
-    same = keys["_time"].eqNullSafe(F.col("_time")) & keys["_entry"].eqNullSafe(F.col("_entry"))
-    return placed.join(starts, same).withColumn(name, F.col("_start") + F.col(_PLACE)).drop(_PLACE, "_start", *keys)
+    return starts.select("_time", "_entry", "_n", (F.col("_start") + F.col("_newer")).alias("_start"))
+
+
+def _numbered(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Rows with their place within their group."""
+    return df.withColumn(_PLACE, F.row_number().over(Window.partitionBy(EVENT_TIME, entry_number()).orderBy(*order)))
+
+
+def _in_group() -> Column:
+    return F.col(EVENT_TIME).eqNullSafe(F.col("_time")) & entry_number().eqNullSafe(F.col("_entry"))
 
 
 def _sum_before(window) -> Column:
@@ -56,11 +69,19 @@ def _sum_before(window) -> Column:
 def rank_range(
     df: DataFrame, order: Sequence[Column], first: int, last: int, name: str = "rn"
 ) -> DataFrame:
-    """Rows ranked ``first`` to ``last`` (1-based, inclusive) with their rank as int."""
+    """Rows ranked ``first`` to ``last`` (1-based, inclusive) with their rank as int.
+
+    Only rows of groups that reach into the range are numbered. There are no
+    more such groups than ranks, so those of a page are sent to all tasks.
+    """
     if last < first:
         return df.limit(0).withColumn(name, F.lit(None).cast("int"))
-    ranked = rank_all(df, order, name)
-    return ranked.where(F.col(name).between(first, last)).withColumn(name, F.col(name).cast("int"))
+    groups = _group_starts(df).where((F.col("_start") < last) & (F.col("_start") + F.col("_n") >= first)).drop("_n")
+    if last - first < MOST_SENT:
+        groups = F.broadcast(groups)
+    near = _numbered(df.join(groups, _in_group()), order)
+    ranked = near.withColumn(name, (F.col("_start") + F.col(_PLACE)).cast("int")).drop(_PLACE, *groups.columns)
+    return ranked.where(F.col(name).between(first, last))
 
 
 def at_or_after(df: DataFrame, bound: Column, time_col: str = EVENT_TIME, date_col: str = "event_date") -> DataFrame:

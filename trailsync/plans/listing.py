@@ -229,9 +229,12 @@ def serve_page_requests(spark: SparkSession, folder: str, log: str = "page_reque
         .distinct()
     )
     trail, detail = trail_of(spark, folder), detail_of(spark, folder)
-    last_page = -(-listing_length(trail, detail) // PAGE_SIZE)
-    valid = valid.where(F.col("page") <= last_page)
     deepest = valid.agg(F.max("page")).first()[0]
+    # The listing has a row for each event at least; only requests past those need its full length.
+    if deepest is not None and deepest * PAGE_SIZE > trail.count():
+        last_page = -(-listing_length(trail, detail) // PAGE_SIZE)
+        valid = valid.where(F.col("page") <= last_page)
+        deepest = valid.agg(F.max("page")).first()[0]
     if deepest is None:
         return _empty_served(spark)
     asked = valid.select(F.col("page").alias("_page")).distinct()

@@ -21,10 +21,13 @@ def answer_lookups(lookups: DataFrame, detail: DataFrame) -> DataFrame:
 
     Unreadable or NULL lookups are dropped before the join; the join is an
     ordinary equi-join on both keys, so the planner may broadcast the lookups
-    when they are small and shuffle otherwise.
+    when they are small and shuffle otherwise. Records outside the time span
+    of the lookups are skipped by the scan.
     """
     wanted = parsed_lookups(lookups).where(F.col(SESSION).isNotNull() & F.col(EVENT_TIME).isNotNull())
-    records = joinable_detail(detail, extra=("os_user",))
+    span = wanted.agg(F.min(EVENT_TIME).alias("earliest"), F.max(EVENT_TIME).alias("latest"))
+    in_span = F.col(EVENT_TIME).between(span.select("earliest").scalar(), span.select("latest").scalar())
+    records = joinable_detail(detail.where(in_span), extra=("os_user",))
     found = wanted.join(records, JOIN_KEYS)
     return found.select("lookup_id", "os_user", SESSION, EVENT_TIME, "sql_text")
 

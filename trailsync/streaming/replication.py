@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from trailsync.operators.enrich import attach_sql_text
 from trailsync.operators.layout import append_layout, keyed_layout
 from trailsync.operators.ordering import joined_order
-from trailsync.operators.paging import rank_range, time_bound
+from trailsync.operators.paging import time_bound
 from trailsync.plans import replication as policies
 from trailsync.schema import (
     APPEND_REPLICA_SCHEMA,
@@ -37,6 +37,7 @@ from trailsync.schema import (
 from trailsync.sources.tables import check_schema, overwrite_partitions
 
 BATCH = "batch_id"
+SLOT = "slot"
 
 SESSION_POLICY = "session"
 INSTANT_POLICY = "instant"
@@ -60,6 +61,9 @@ PAGE_SCHEMA = T.StructType(
 )
 
 
+PAGE_SCHEMA = T.StructType(PAGE_SCHEMA.fields + [T.StructField(BATCH, T.LongType()), T.StructField(SLOT, T.IntegerType())])
+
+
 def with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(BATCH, T.LongType(), True)])
 
@@ -183,31 +187,38 @@ def start_latest_page(
 
     The top ``size`` rows of everything seen is the top ``size`` of the last
     page and the new micro-batch, so the state is one page, whatever the
-    arrival order or lateness. Each micro-batch publishes its page as its own
-    ``batch_id`` partition.
+    arrival order or lateness. Micro-batches publish their pages in two slots by
+    turns: the page before stays while the new one is written, older ones go.
     """
-    _prepare_target(spark, target, PAGE_SCHEMA)
+    spark.createDataFrame([], PAGE_SCHEMA).write.mode("ignore").partitionBy(SLOT).parquet(target)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         bound = time_bound(batch, size)
         fresh = batch.where(F.col(EVENT_TIME).isNull() | (F.col(EVENT_TIME) >= bound))
         joined = attach_sql_text(fresh, detail().where(F.col(EVENT_TIME) >= bound))
-        pages = stored_rows(spark, target, PAGE_SCHEMA)
+        pages = published_pages(spark, target)
         last_id = pages.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).scalar()
         previous = pages.where(F.col(BATCH) == last_id).select(*TRAIL_COLUMNS, SQL_TEXT)
         seen = joined.unionByName(previous)
-        page = rank_range(seen, joined_order(seen), 1, size)
+        order = joined_order(seen)
+        # One page is small enough to be numbered by one task.
+        page = seen.orderBy(*order).limit(size).withColumn("rn", F.row_number().over(Window.orderBy(*order)))
         page = page.select(*PAGE_COLUMNS[:-1], F.col("rn").alias("rnum"), F.lit(batch_id).cast("long").alias(BATCH))
-        overwrite_partitions(page, target, [BATCH])
+        overwrite_partitions(page.withColumn(SLOT, F.lit(batch_id % 2)), target, [SLOT])
 
     stream = trail_stream(spark, source, files_per_trigger)
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def published_pages(spark: SparkSession, target: str) -> DataFrame:
+    """The last two pages, each with the ``batch_id`` that published it."""
+    return spark.read.schema(PAGE_SCHEMA).parquet(target)
+
+
 def current_page(spark: SparkSession, target: str) -> DataFrame:
     """The page published by the newest micro-batch."""
-    pages = stored_rows(spark, target, PAGE_SCHEMA)
+    pages = published_pages(spark, target)
     newest = pages.agg(F.max(BATCH)).scalar()
     return pages.where(F.col(BATCH) == newest).select(*PAGE_COLUMNS)
 
