@@ -102,6 +102,13 @@ def test_one_of_each_group_stays(docs):
     assert ids == sorted({r.component_id for r in groups if r.component_id is not None})
 
 
+def test_different_texts_of_one_id_are_judged_apart(spark):
+    one, other = "one text that two documents share", "another text of its own"
+    rows = [(3, one), (5, one), (5, other), (5, other), (None, other + "!"), (None, other + "!"), (6, None), (6, "")]
+    kept = near.one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, other + "!"), (3, one), (5, other), (6, "")]
+
+
 def test_an_odd_number_of_bits_is_refused(spark):
     with pytest.raises(ValueError):
         near.linked_fingerprints(spark.createDataFrame([(1,)], "fingerprint long"), 3)

@@ -40,10 +40,10 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` of each row."""
+def fingerprints(docs: DataFrame, shingle: int = 3, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and the ``fingerprint`` of each row."""
     return add_columns(
-        docs, "text", lambda texts: {"fingerprint": [fingerprint(t, shingle) for t in texts]}, "fingerprint long", ["doc_id"]
+        docs, "text", lambda texts: {"fingerprint": [fingerprint(t, shingle) for t in texts]}, "fingerprint long", list(keep)
     )
 
 
@@ -83,15 +83,15 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``doc_id``, ``fingerprint`` and ``component_id`` of each row of ``docs``.
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` (``doc_id`` among them), ``fingerprint`` and ``component_id`` of each row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
     included. Rows with a null ``doc_id`` link others but name no component; it
     is null only where all rows of one have none. Texts without words share the
     fingerprint 0. No documents give no rows.
     """
-    prints = saved(fingerprints(docs, shingle), "fingerprints")
+    prints = saved(fingerprints(docs, shingle, keep), "fingerprints")
     groups = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "groups")
     roots = saved(components(linked_fingerprints(groups.select("fingerprint"), max_bits)), "roots")
     members = roots.union(roots.select("root", "root").distinct())
@@ -104,14 +104,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> Dat
     ids = groups.join(named, "fingerprint", "left").select(
         "fingerprint", F.when(F.col("linked"), F.col("least_id")).otherwise(F.col("first_id")).alias("component_id")
     )
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(ids, "fingerprint").select(*keep, "fingerprint", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with the document of the smallest ``doc_id`` from each group of near-duplicates.
 
-    Of rows that repeat both ``doc_id`` and text one stays. Rows without a
-    ``doc_id`` can't be named, so only their exact copies go.
+    Of rows that repeat both ``doc_id`` and text one stays; a null text counts as
+    empty. Different texts of one ``doc_id`` are separate documents: each goes
+    only if its own group has a smaller ``doc_id``. Rows without a ``doc_id``
+    can't be named, so only their exact copies go.
     """
-    surplus = near_duplicates(docs, shingle, max_bits).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    text_key = F.md5(F.coalesce("text", F.lit(""))).alias("text_key")
+    found = near_duplicates(docs.select("doc_id", "text", text_key), shingle, max_bits, keep=("doc_id", "text_key"))
+    surplus = found.where("doc_id != component_id").select("doc_id", "text_key").distinct()
+    rows = docs.select("doc_id", text_key, F.struct("*").alias("document"))
+    return rows.join(surplus, ["doc_id", "text_key"], "left_anti").dropDuplicates(["doc_id", "text_key"]).select("document.*")
