@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from trailsync.llm import bpe, context_lengths, encoding, packed_ids
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-CODER = bpe.ByteLevelBPE(PATH, cached=50)
+CODER = bpe.ByteLevelBPE(PATH, cached=10_000)
 WHOLE = Tokenizer.from_file(PATH)
 
 PARTS = [
@@ -53,6 +53,21 @@ def test_joined_parts_give_the_ids_of_the_whole_text(text, size):
     assert CODER.join_all(parts) == ids_of(text)
 
 
+def test_kept_pieces_stay_within_their_bound():
+    coder = bpe.ByteLevelBPE(PATH, cached=20_000)
+    for k in range(50):
+        text = " ".join(f"w{k}x{i}" for i in range(40))
+        assert coder.encode(text) == ids_of(text)
+        assert coder.held <= 20_000 and len(coder.pieces) <= 20_000 // bpe.PIECE_BYTES
+
+
+def test_broken_characters_decode_like_the_library():
+    rng = random.Random(5)
+    for _ in range(300):
+        ids = [rng.choice((rng.randrange(256), rng.randrange(WHOLE.get_vocab_size()))) for _ in range(12)]
+        assert CODER.decode(np.array(ids, bpe.ID).tobytes()) == WHOLE.decode(ids, skip_special_tokens=False)
+
+
 def test_long_uncut_runs_join_exactly():
     rng = random.Random(3)
     for letters in ("ab", "the", "語日本", "1234", "!?.", " \n"):

@@ -2,8 +2,8 @@
 
 The library spends most of its time on offsets and on words that it has seen
 before. A text is therefore cut in front of each space that starts a word, where
-the byte-level split always cuts too, and the library encodes each distinct
-piece once.
+the byte-level split always cuts too. The library encodes only the pieces that are
+new, all of a text in one call, and numpy tells their ids apart.
 
 Texts can also be encoded in parts, cut anywhere, and put together again: around
 a join a small window is encoded anew, and grows until its ends agree with what
@@ -13,7 +13,9 @@ the parts have there.
 from __future__ import annotations
 
 import json
+import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,10 +37,20 @@ TWO_SPACES = re.compile(r"\s\s")
 BEFORE_WORD = re.compile(r"(?= \S)")
 
 
+#: About what Python needs to keep one piece with its ids, and for each of its characters.
+PIECE_BYTES, CHAR_BYTES = 200, 4
+#: Ids decoded at a time.
+DECODE_IDS = 65_536
+
+
 class ByteLevelBPE:
-    """Encodes and decodes with a byte-level ``tokenizers`` file. ``cached``: pieces kept at most."""
+    """Encodes and decodes with a byte-level ``tokenizers`` file.
+
+    ``cached``: about the bytes that pieces may take before they are dropped; a
+    single text may exceed it by its own pieces.
+    """
 
-    def __init__(self, path: str, cached: int = 600_000):
+    def __init__(self, path: str, cached: int = 120 << 20):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -47,12 +59,20 @@ class ByteLevelBPE:
         if split["normalizer"] or kind.get("type") != "ByteLevel" or kind["add_prefix_space"] or not kind["use_regex"]:
             raise ValueError(f"{path} is not a plain byte-level tokenizer")
         added = self.tokenizer.get_added_tokens_decoder()
-        if any(t.lstrip or t.rstrip or t.single_word for t in added.values()):
-            raise ValueError(f"{path} has added tokens that take in their surroundings")
+        if any(t.lstrip or t.rstrip or t.single_word or not t.content.isascii() for t in added.values()):
+            raise ValueError(f"{path} has added tokens that take in their surroundings or aren't ASCII")
         self.added = {t.content: np.array([i], ID).tobytes() for i, t in added.items()}
         self.any_added = re.compile("(" + "|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) + ")") if added else None
         self.vocabulary_size = self.tokenizer.get_vocab_size()
-        self.pieces = Pieces(self, cached)
+        letters = byte_letters()
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.spelled = {i: bytes(letters[c] for c in t) for t, i in vocabulary.items() if t not in self.added}
+        self.spelled |= {i: t.content.encode() for i, t in added.items()}
+        self.starts_piece = np.zeros(max(self.spelled) + 1, bool)
+        self.starts_piece[[i for i, t in self.spelled.items() if t.startswith(b" ")]] = True
+        #: The ids of a space and the piece after it.
+        self.pieces: dict[str, bytes] = {}
+        self.cached, self.held = cached, 0
 
     def encode(self, text: str) -> bytes:
         """The ids of the whole text as little-endian 32-bit integers."""
@@ -66,15 +86,43 @@ class ByteLevelBPE:
             rest = [piece[1:] for piece in rest]
         else:
             first, *rest = text.split(" ")
+        if new := set(rest).difference(self.pieces):
+            size = PIECE_BYTES * len(new) + CHAR_BYTES * sum(map(len, new))
+            if self.pieces and self.held + size > self.cached:
+                self.pieces, self.held, new = {}, 0, set(rest)
+                size = PIECE_BYTES * len(new) + CHAR_BYTES * sum(map(len, new))
+            self.pieces.update(self._encoded(new))
+            self.held += size
         return self.piece(first) + b"".join(map(self.pieces.__getitem__, rest))
 
+    def _encoded(self, pieces: set[str]) -> Iterator[tuple[str, bytes]]:
+        """Each piece with its ids. In a text of pieces without further spaces, each starts at the one
+        token that starts with a space."""
+        single = [p for p in pieces if p and " " not in p]
+        text = " " + " ".join(single) if single else ""
+        if single and not (self.any_added and self.any_added.search(text)):
+            (found,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(found.ids, ID)
+            starts = np.flatnonzero(self.starts_piece[ids])
+            if len(starts) == len(single):
+                raw, ends = ids.tobytes(), (ID.itemsize * np.append(starts, len(ids))).tolist()
+                yield from zip(single, (raw[a:b] for a, b in zip(ends, ends[1:])), strict=True)
+                pieces = pieces.difference(single)
+        for piece in pieces:
+            yield piece, self.piece(" " + piece)
+
     def piece(self, text: str) -> bytes:
         tokenize = self.tokenizer.model.tokenize
         ids = [t.id for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text) for t in tokenize(word)]
         return np.array(ids, ID).tobytes()
 
     def decode(self, ids: bytes) -> str:
-        return self.tokenizer.decode(np.frombuffer(ids, ID).tolist(), skip_special_tokens=False)
+        """The text that the ids spell, special tokens included; broken characters give U+FFFD."""
+        return self._raw(np.frombuffer(ids, ID)).decode("utf-8", errors="replace")
+
+    def _raw(self, ids: np.ndarray) -> bytes:
+        parts = (ids[k : k + DECODE_IDS].tolist() for k in range(0, len(ids), DECODE_IDS))
+        return b"".join([b"".join(map(self.spelled.__getitem__, part)) for part in parts])
 
     # Parts of a text
 
@@ -118,7 +166,7 @@ class ByteLevelBPE:
 
     def _text(self, ids: np.ndarray) -> tuple[str, bool]:
         """The text of some tokens without characters cut at the ends; whether there were none."""
-        raw = b"".join(map(self._bytes.__getitem__, ids.tolist()))
+        raw = self._raw(ids)
         text = raw.decode("utf-8", errors="ignore")
         return text, len(text.encode()) == len(raw)
 
@@ -131,30 +179,6 @@ class ByteLevelBPE:
             found = [p for p in found if p not in taken]
         return found
 
-    @property
-    def _bytes(self) -> dict[int, bytes]:
-        if not hasattr(self, "_by_id"):
-            letters = byte_letters()
-            self._by_id = {i: bytes(letters[c] for c in t) for t, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if t not in self.added}
-            self._by_id |= {int(np.frombuffer(i, ID)[0]): t.encode() for t, i in self.added.items()}
-        return self._by_id
-
-
-class Pieces(dict):
-    """The ids of a space and the piece after it. Starts afresh when full, so memory is bounded."""
-
-    def __init__(self, bpe: ByteLevelBPE, most: int):
-        super().__init__()
-        self.bpe, self.most = bpe, most
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.bpe.piece(" " + piece)
-        if len(piece) < 100:
-            if len(self) >= self.most:
-                self.clear()
-            self[piece] = ids
-        return ids
-
 
 def byte_letters() -> dict[str, int]:
     """The letter that byte-level vocabularies write for each byte: printable ones stand for
@@ -167,4 +191,5 @@ def byte_letters() -> dict[str, int]:
 @lru_cache(maxsize=2)
 def load(path: str) -> ByteLevelBPE:
     """One encoder for each file and Python process."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already run side by side
     return ByteLevelBPE(path)
