@@ -3,13 +3,15 @@
 Each task builds suffix arrays over shards of the documents and binary-searches
 the suffixes of all benchmark items in them. Only places where as many benchmark
 words follow each other as the shortest window has can start a match, so only
-those suffixes are sorted. The benchmark reaches the tasks in blocks of bounded
-size; each block is searched in all documents.
+those suffixes are sorted. The benchmark's texts reach the tasks in blocks of bounded
+size, which the tasks prepare; each block is searched in all documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
@@ -18,14 +20,14 @@ from trailsync.llm.columns import add_columns
 from trailsync.llm.words import numbered, words
 
 WINDOW = 10
-#: The benchmark is searched in blocks of about this many bytes.
-BLOCK_BYTES = 16 << 20
+#: The benchmark is searched in blocks of about this many characters. Prepared, they take over 100 times as much memory in a task.
+BLOCK_CHARS = 2 << 20
 
 HITS = "array<struct<start:int,end:int>>"
 
 
 def find_contamination(
-    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES, keep: tuple[str, ...] = ("doc_id",)
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_chars: int = BLOCK_CHARS, keep: tuple[str, ...] = ("doc_id",)
 ) -> DataFrame:
     """For each row of ``docs``: the columns ``keep``, ``n_words``, ``hits`` and ``items``.
 
@@ -36,7 +38,7 @@ def find_contamination(
     gives hits only. Null and wordless texts have no words and no windows.
     """
     found, earlier = docs.select(*keep, "text"), []
-    for block in benchmark_blocks(benchmark, window, block_bytes):
+    for block in benchmark_blocks(benchmark, window, block_chars):
         found = add_columns(found, "text", block, f"n_words long, hits {HITS}, items array<string>", [*keep, "text", *earlier])
         if earlier:
             found = found.withColumns({"hits": merge_stretches(F.concat("hits", "hits_before")), "items": F.array_union("items", "items_before")})
@@ -56,22 +58,39 @@ def merge_stretches(hits):
     return F.aggregate(F.array_sort(hits), F.array().cast(HITS), step)
 
 
-def benchmark_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator["BenchmarkBlock"]:
+def benchmark_blocks(benchmark: DataFrame, window: int, block_chars: int) -> Iterator[BenchmarkBlock]:
     items, held, blocks = [], 0, 0
     for item_id, text in benchmark.select(F.col("item_id").cast("string"), "text").where("text IS NOT NULL").toLocalIterator():
         items.append((item_id, text))
         held += len(text)
-        if held >= block_bytes:
-            yield BenchmarkBlock(items, window)
+        if held >= block_chars:
+            yield BenchmarkBlock(tuple(items), window)
             items, held, blocks = [], 0, blocks + 1
     if items or not blocks:
-        yield BenchmarkBlock(items, window)
+        yield BenchmarkBlock(tuple(items), window)
 
 
+@dataclass(frozen=True)
 class BenchmarkBlock:
+    """Ids and texts of some items. Tasks get these alone and make the windows themselves."""
+
+    items: tuple[tuple[str | None, str], ...]
+    window: int
+
+    def __call__(self, texts: list[str | None]) -> dict:
+        return prepared(self)(texts)
+
+
+@lru_cache(maxsize=1)
+def prepared(block: BenchmarkBlock) -> Windows:
+    """Made once for all tasks that a Python process runs on one block."""
+    return Windows(block.items, block.window)
+
+
+class Windows:
     """The windows of some items, ready to be searched in documents."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window: int):
+    def __init__(self, items: tuple[tuple[str | None, str], ...], window: int):
         self.vocabulary: dict[bytes, int] = {}
         windows: dict[tuple[int, ...], set[str]] = {}
         for item_id, text in items:
