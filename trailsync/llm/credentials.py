@@ -3,7 +3,9 @@
 Some credentials show by their form alone. Others are only a long mixed string,
 which may as well be a checksum or a file name. Such a weak candidate is reported
 only when its other parts are near: what it gives access to or whom it belongs
-to. Parts are joined on the overlap of their surroundings within a text.
+to. Parts are joined on the overlap of their surroundings within a text. A plain
+web link is such a part only beside an identifier, and the host and path of an
+address are never candidates themselves.
 """
 
 from __future__ import annotations
@@ -28,7 +30,17 @@ KINDS = ("assign", "access", "hex", "linked")
 LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 WEAK = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z])[A-Za-z0-9+/_=-]{20,128}\Z")
 IDENTIFIER = re.compile(r"""\b(?:(?:access|account|client|key|user)[_-]?(?:key[_-]?)?id|user(?:name)?|login|account|client)["']?\s{0,3}[:=]\s{0,3}["']?[\w.@-]{3,}""", re.A | re.I)
-ENDPOINT = re.compile(r"""\b(?:https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+|\b(?:host|server|endpoint|bucket)["']?\s{0,3}[:=]\s{0,3}["']?[\w.-]{3,}""", re.A | re.I)
+ENDPOINT = re.compile(r"""\b(?:host|server|endpoint|bucket)["']?\s{0,3}[:=]\s{0,3}["']?[\w.-]{3,}""", re.A | re.I)
+#: Scheme, what stands before an @ (a name and perhaps a password), and host with path. The query isn't part of it, as it may hold a credential.
+URL = re.compile(
+    r"""(?<![A-Za-z0-9])(?:(https?|jdbc:\w+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://([^\s/?#@:"'<>]+(?::(?:(?!://)[^\s@"'<>])*)?@)?|(?=www\.))([^\s?#"'<>`,;|)\]}]+)""",
+    re.A | re.I,
+)
+#: Hosts of web addresses that name a service or a port, unlike those of pages to read.
+SERVICE = re.compile(
+    r"(?:[^/:]*[.-])?(?:api|auth|blob|broker|cache|db|database|ftp|gateway|git|imap|ldap|mongo|mongodb|mq|mysql|postgres|queue|redis|registry|s3|smtp|sql|storage|vault|vpn)\d*(?:[.:/-]|\Z)|[^/:]+:\d",
+    re.A | re.I,
+)
 
 
 def credential_spans(text: str | None, scope: int = SCOPE) -> list[tuple[str, int, int]]:
@@ -44,11 +56,23 @@ def credential_spans(text: str | None, scope: int = SCOPE) -> list[tuple[str, in
             spans += [(kind, *m.span()) for m in form.finditer(text, start, end) if m.end() - m.start() >= least]
     weak = [(a, b) for a, b in runs if WEAK.match(text, a, b) and not any(x < b and a < y for _, x, y in spans)]
     if weak:
-        parts = [m.span() for form in (IDENTIFIER, ENDPOINT) for m in form.finditer(text)] + [(x, y) for kind, x, y in spans if kind == "access"]
-        spans += [("linked", a, b) for a, b in near(weak, parts, scope)]
+        identifiers = [m.span() for m in IDENTIFIER.finditer(text)] + [(x, y) for kind, x, y in spans if kind == "access"]
+        services, links, addresses = [m.span() for m in ENDPOINT.finditer(text)], [], []
+        for m in URL.finditer(text):
+            addresses.append(m.span(3))
+            web = (m[1] or "http").lower().startswith("http") and not m[2] and not SERVICE.match(text, *m.span(3))
+            (links if web else services).append(m.span(3))
+        weak = [(a, b) for a, b in weak if not within(a, b, addresses)]
+        spans += [("linked", a, b) for a, b in near(weak, identifiers + services + near(links, identifiers, scope), scope)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def within(a: int, b: int, stretches: list[tuple[int, int]]) -> bool:
+    """Whether one of the sorted stretches, which don't overlap, holds all from ``a`` to ``b``."""
+    k = bisect_left(stretches, (a + 1,)) - 1
+    return k >= 0 and b <= stretches[k][1]
+
+
 def near(spans: list[tuple[int, int]], parts: list[tuple[int, int]], scope: int) -> list[tuple[int, int]]:
     """The spans with a part within ``scope`` characters that isn't inside or around the span itself."""
     parts = sorted(parts)
