@@ -28,7 +28,7 @@ KINDS = ("assign", "access", "hex", "linked")
 
 #: A run that is long enough to hold any credential without a name in front.
 LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-WEAK = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z])[A-Za-z0-9+/_=-]{20,128}\Z")
+WEAK = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z])[A-Za-z0-9+/_=-]{20,}\Z")
 #: Names of settings may have a prefix that ends in an underscore, as in DB_USER.
 IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:(?:access|account|client|key|user)[_-]?(?:key[_-]?)?id|user(?:name)?|login|account|client)["']?\s{0,3}[:=]\s{0,3}["']?[\w.@-]{3,}""", re.A | re.I)
 ENDPOINT = re.compile(r"""(?<![A-Za-z0-9])(?:host|server|endpoint|bucket)["']?\s{0,3}[:=]\s{0,3}["']?[\w.-]{3,}""", re.A | re.I)
