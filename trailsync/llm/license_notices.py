@@ -19,7 +19,55 @@ SIMILARITY = 0.8
 #: A run with similarity s to a notice shares a band with probability 1 - (1 - s^ROWS)^BANDS: 0.9997 at 0.8.
 BANDS, ROWS = 8, 2
 
-#: Names of licenses and the notices that texts carry for them.
+#: Licenses of the Free Software Foundation with the versions whose notices differ in the number only.
+GNU = (
+    ("GPL", "General Public License", ("2.0", "3.0")),
+    ("LGPL", "Library General Public License", ("2.0",)),
+    ("LGPL", "Lesser General Public License", ("2.1", "3.0")),
+    ("AGPL", "Affero General Public License", ("3.0",)),
+)
+#: A notice without a version has a name without one.
+GNU_PLAIN = "Licensed under the GNU {}"
+GNU_NOTICES = (
+    "Licensed under the GNU {}, version {}",
+    "Licensed under the GNU {} v{}",
+    "it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License",
+    "it under the terms of the GNU {} as published by the Free Software Foundation; either version {}, or (at your option)",
+    "it under the terms of the GNU {} as published by the Free Software Foundation; version {} of the License",
+    "it under the terms of the GNU {} version {} as published by the Free Software Foundation",
+)
+
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+
+def gnu_notices():
+    for name, title, versions in GNU:
+        yield name, GNU_PLAIN.format(title)
+        for version in versions:
+            for notice in GNU_NOTICES:
+                yield f"{name}-{version}", notice.format(title, version.removesuffix(".0"))
+
+
+def creative_commons_notices():
+    for code, title in CREATIVE_COMMONS.items():
+        for article in ("a", "the"):
+            yield f"CC-{code}", f"Licensed under {article} Creative Commons {title} License"
+        for version in CREATIVE_COMMONS_VERSIONS:
+            called = title if version == "4.0" else title.replace("NoDerivatives", "NoDerivs")
+            for article in ("a", "the"):
+                yield f"CC-{code}-{version}", f"Licensed under {article} Creative Commons {called} {version}"
+            yield f"CC-{code}-{version}", f"Licensed under CC {code} {version}"
+
+
+#: Names of licenses and the notices that texts carry for them. Each version has its own, so that the exact one has the largest share.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -34,6 +82,34 @@ NOTICES = (
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("Apache-2.0", "Released under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Licensed under the Apache License 2.0"),
+    ("BSD", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
+    ("BSD", "Released under the BSD License."),
+    ("BSD", "Licensed under the BSD License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Licensed under the ISC License."),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED AS IS"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("EPL-1.0", "made available under the terms of the Eclipse Public License v1.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License v2.0"),
+    ("EPL-2.0", "made available under the terms of the Eclipse Public License 2.0"),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
+    ("CC0-1.0", "Licensed under CC0 1.0"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("CDDL", "The contents of this file are subject to the terms of the Common Development and Distribution License"),
+    ("Artistic-2.0", "under the terms of the Artistic License 2.0"),
+    ("EUPL-1.2", "Licensed under the EUPL, Version 1.2"),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("GFDL-1.2", "modify this document under the terms of the GNU Free Documentation License, Version 1.2"),
+    ("GFDL-1.3", "modify this document under the terms of the GNU Free Documentation License, Version 1.3"),
+    *gnu_notices(),
+    *creative_commons_notices(),
 )
 
 
@@ -56,24 +132,32 @@ class Finder:
         self.similarity = similarity
         self.vocabulary: dict[bytes, int] = {}
         self.names, self.shingles = [], []
-        #: For each level (runs of 2^level shingles) and hash: a table of the low bits that notices have there.
-        self.levels: dict[int, list[tuple[int, np.ndarray]]] = {}
+        levels: dict[int, list[tuple[int, np.ndarray]]] = {}
         for name, text in notices:
             ids = np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)], np.int32)
             if len(ids) < SHINGLE:
                 raise ValueError(f"a notice needs {SHINGLE} words or more: {text}")
             level = (len(ids) - SHINGLE + 1).bit_length() - 1
             lows = list(self.minima(ids, {level}))
-            self.levels.setdefault(level, []).append((len(self.names), np.stack([low[: len(ids) - SHINGLE + 2 - (1 << level)] for _, _, low in lows])))
+            levels.setdefault(level, []).append((len(self.names), np.stack([low[: len(ids) - SHINGLE + 2 - (1 << level)] for _, _, low in lows])))
             self.names.append(name)
             self.shingles.append({tuple(ids[i : i + SHINGLE].tolist()) for i in range(len(ids) - SHINGLE + 1)})
+        self.levels = set(levels)
+        #: For each level (runs of 2^level shingles) and hash: a table of the low bits that notices have there.
         self.near = {}
-        for level, of_level in self.levels.items():
+        #: For each level and last hash of a band: the notices that have a band's values.
+        self.bands: dict[tuple[int, int], dict[tuple[int, ...], set[int]]] = {}
+        for level, of_level in levels.items():
             for k in range(BANDS * ROWS):
                 table = np.zeros(1 << 16, bool)
                 for _, signature in of_level:
                     table[signature[k] & 0xFFFF] = True
                 self.near[level, k] = table
+            for k in range(ROWS - 1, BANDS * ROWS, ROWS):
+                held = self.bands[level, k] = {}
+                for notice, signature in of_level:
+                    for band in signature[k - ROWS + 1 : k + 1].T.tolist():
+                        held.setdefault(tuple(band), set()).add(notice)
 
     def minima(self, ids: np.ndarray, levels):
         """Hash number, level, and the least hash of the run of shingles that starts at each word."""
@@ -101,9 +185,8 @@ class Finder:
             if len(rows) == ROWS:
                 hit = np.logical_and.reduce([self.near[level, k - ROWS + 1 + r][low & 0xFFFF] for r, low in enumerate(rows)])
                 for at in np.flatnonzero(hit).tolist() if hit.any() else ():
-                    for notice, signature in self.levels[level]:
-                        if np.logical_and.reduce([signature[k - ROWS + 1 + r] == low[at] for r, low in enumerate(rows)]).any():
-                            places.setdefault(notice, set()).add(at)
+                    for notice in self.bands[level, k].get(tuple(int(low[at]) for low in rows), ()):
+                        places.setdefault(notice, set()).add(at)
                 bands[level] = []
         found: list[list] = [[] for _ in texts]
         for notice, at in places.items():
