@@ -109,6 +109,20 @@ def test_different_texts_of_one_id_are_judged_apart(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, other + "!"), (3, one), (5, other), (6, "")]
 
 
+def test_one_stays_of_copies_that_share_an_id_or_have_none(spark):
+    rng = random.Random(4)
+    bases = [" ".join(f"w{rng.randint(0, 5000)}" for _ in range(3000)) for _ in range(4)]
+    close = []
+    for base in bases:  # a text whose fingerprint is close to the base's, but not the same text
+        tries = (f"{base} more{i}" for i in range(1000))
+        close.append(next(t for t in tries if (near.fingerprint(t) ^ near.fingerprint(base)).bit_count() <= 2))
+    ids = [(1, 1), (None, None), (None, 2), (1, 3)]
+    rows = [row for base, other, (a, b) in zip(bases, close, ids, strict=True) for row in ((a, base), (b, other))]
+    kept = near.one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    of = {text: k for k, pair in enumerate(zip(bases, close, strict=True)) for text in pair}
+    assert sorted((of[r.text], r.doc_id or 0) for r in kept) == [(0, 1), (1, 0), (2, 2), (3, 1)]
+
+
 def test_an_odd_number_of_bits_is_refused(spark):
     with pytest.raises(ValueError):
         near.linked_fingerprints(spark.createDataFrame([(1,)], "fingerprint long"), 3)

@@ -84,11 +84,12 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` (``doc_id`` among them), ``fingerprint`` and ``component_id`` of each row of ``docs``.
+    """The columns ``keep`` (``doc_id`` among them), ``fingerprint``, ``component_id`` and ``root`` of each row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
     included. Rows with a null ``doc_id`` link others but name no component; it
-    is null only where all rows of one have none. Texts without words share the
+    is null only where all rows of one have none. ``root`` is the smallest
+    fingerprint that links lead to, and tells components apart in any case. Texts without words share the
     fingerprint 0. No documents give no rows.
     """
     prints = saved(fingerprints(docs, shingle, keep), "fingerprints")
@@ -100,23 +101,26 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, keep:
         .groupBy("root")
         .agg(F.min("first_id").alias("least_id"))
     )
-    named = members.join(least, "root").select(F.col("node").alias("fingerprint"), "least_id", F.lit(True).alias("linked"))
+    named = members.join(least, "root").select(F.col("node").alias("fingerprint"), "least_id", "root")
     ids = groups.join(named, "fingerprint", "left").select(
-        "fingerprint", F.when(F.col("linked"), F.col("least_id")).otherwise(F.col("first_id")).alias("component_id")
+        "fingerprint",
+        F.when(F.col("root").isNotNull(), F.col("least_id")).otherwise(F.col("first_id")).alias("component_id"),
+        F.coalesce("root", "fingerprint").alias("root"),
     )
-    return prints.join(ids, "fingerprint").select(*keep, "fingerprint", "component_id")
+    return prints.join(ids, "fingerprint").select(*keep, "fingerprint", "component_id", "root")
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """``docs`` with the document of the smallest ``doc_id`` from each group of near-duplicates.
+    """One document of each group of near-duplicates in ``docs``: that of the smallest ``doc_id``.
 
-    Of rows that repeat both ``doc_id`` and text one stays; a null text counts as
-    empty. Different texts of one ``doc_id`` are separate documents: each goes
-    only if its own group has a smaller ``doc_id``. Rows without a ``doc_id``
-    can't be named, so only their exact copies go.
+    Rows without a ``doc_id`` come last. Of different texts of one ``doc_id`` in
+    a group, the one with the smallest MD5 stays, and of rows that repeat both,
+    any one. A null text counts as empty.
     """
-    text_key = F.md5(F.coalesce("text", F.lit(""))).alias("text_key")
-    found = near_duplicates(docs.select("doc_id", "text", text_key), shingle, max_bits, keep=("doc_id", "text_key"))
-    surplus = found.where("doc_id != component_id").select("doc_id", "text_key").distinct()
-    rows = docs.select("doc_id", text_key, F.struct("*").alias("document"))
-    return rows.join(surplus, ["doc_id", "text_key"], "left_anti").dropDuplicates(["doc_id", "text_key"]).select("document.*")
+    named = F.when(F.col("doc_id").isNull(), "-").otherwise(F.concat(F.lit("+"), F.col("doc_id").cast("string")))
+    row_key = F.concat(F.md5(F.coalesce("text", F.lit(""))), named).alias("row_key")
+    found = near_duplicates(docs.select("doc_id", "text", row_key), shingle, max_bits, keep=("doc_id", "row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    stay = found.groupBy("root").agg(first).select("first.row_key")
+    rows = docs.select(row_key, F.struct("*").alias("document"))
+    return rows.join(stay, "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")
