@@ -79,6 +79,13 @@ def test_scores_are_mean_log_likelihood_ratios(corpus):
         assert r.kept == (r.doc_id % 5 != 0)
 
 
+def test_all_trusted_documents_count(spark):
+    labels = spark.range(150_000).selectExpr("id AS doc_id", "1 AS quality", "0 AS toxic")
+    docs = spark.range(150_000).selectExpr("id AS doc_id", "'four' AS text")
+    (count,) = quality_rules.count_ngrams(docs, quality_rules.trusted_documents(labels)).collect()
+    assert (count.raw, count.trusted) == (150_000, 150_000)
+
+
 def test_rules_on_odd_rows(spark, corpus):
     rng = random.Random(1)
     text = prose(rng, 100)

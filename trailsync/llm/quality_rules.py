@@ -22,8 +22,6 @@ from trailsync.llm.columns import add_columns, slices
 #: Bytes of an n-gram, and the hash buckets that n-grams are counted in.
 NGRAM = 4
 BUCKETS = 1 << 16
-#: The trusted model is fitted on about this many trusted documents at most, chosen by a hash of their id.
-MOST_TRUSTED = 100_000
 #: N-grams expected in trusted text that count before the counts themselves do.
 PRIOR = 20.0
 #: Documents that trusted text makes less likely than this per n-gram, in natural logarithms, are dropped.
@@ -49,8 +47,9 @@ def buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def count_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``bucket``, ``raw`` and ``trusted``: how often n-grams occur in all of ``docs``, and in
-    those whose ``doc_id`` is in ``trusted``. Each task adds up its own documents first."""
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted.select("doc_id", F.lit(True).alias("is_trusted"))), "doc_id", "left")
+    those whose ``doc_id`` is in ``trusted``. Each task adds up its own documents first.
+    Rows are dealt by ``doc_id``, so no task holds all trusted ones."""
+    marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(True).alias("is_trusted")).hint("shuffle_hash"), "doc_id", "left")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, BUCKETS + 1), np.int64)
@@ -80,11 +79,9 @@ def likelihood_ratios(counts: DataFrame) -> np.ndarray:
     return np.log((trusted + PRIOR) / (expected + PRIOR))
 
 
-def trusted_documents(labels: DataFrame, most: int = MOST_TRUSTED) -> DataFrame:
-    """The distinct ``doc_id`` of good labelled documents that aren't toxic, about ``most`` of them at most."""
-    good = labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    share = min(1.0, most / max(1, good.count()))
-    return good.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The distinct ``doc_id`` of all good labelled documents that aren't toxic."""
+    return labels.where("quality = 1 AND coalesce(toxic, 0) = 0 AND doc_id IS NOT NULL").select("doc_id").distinct()
 
 
 def plain_features(text: str | None) -> tuple[int, int, int, int, int]:
