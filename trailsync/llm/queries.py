@@ -20,6 +20,7 @@ from trailsync.llm import (
     packed_ids,
     quality_classifier,
     quality_rules,
+    top_k,
     url_filter,
 )
 from trailsync.llm.tables import saved
@@ -119,3 +120,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The license notices in each document."""
     return license_notices.find_notices(table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five vectors most like each fiftieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return top_k.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
