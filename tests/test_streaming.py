@@ -14,19 +14,18 @@ from trailsync.operators.enrich import attach_sql_text
 from trailsync.plans import replication as R
 from trailsync.plans.listing import listing_page
 from trailsync.schema import APPEND_REPLICA_COLUMNS, TRAIL_COLUMNS
+from trailsync.sources.versions import VersionedTable
 from trailsync.streaming import landing
 from trailsync.streaming.replication import (
     APPEND_POLICY,
     INSTANT_POLICY,
     NEWER_POLICY,
     SESSION_POLICY,
-    LAYOUTS,
     current_page,
     published_pages,
     run_to_end,
     start_latest_page,
     start_sync,
-    stored_rows,
 )
 
 PARTS = 4
@@ -71,14 +70,14 @@ def run(spark, tables, arrivals, policy, replica=None, parts=range(PARTS), work=
     deliver(arrivals, watched, parts)
     q = start_sync(spark, watched, lambda: detail, f"{work}/rows", f"{work}/ckpt", policy, replica=replica, files_per_trigger=1)
     run_to_end(q)
-    return work, stored_rows(spark, f"{work}/rows", LAYOUTS[policy])
+    return work, VersionedTable(spark, f"{work}/rows").read(added=True)
 
 
 def test_session_stream_law(spark, tables, arrivals):
     folder, trail, detail = tables
     replica = spark.read.parquet(f"{folder}/replica_keyed.parquet")
-    _, stored = run(spark, tables, arrivals, SESSION_POLICY, replica)
-    assert stored.select(BATCH_COL).distinct().count() == PARTS
+    work, stored = run(spark, tables, arrivals, SESSION_POLICY, replica)
+    assert list(VersionedTable(spark, f"{work}/rows").version().done.values()) == [PARTS - 1]
     joined = attach_sql_text(trail, detail)
     new_sessions = joined.where("sessionid is not null").select("sessionid").distinct().join(replica, "sessionid", "left_anti")
     per_session = stored.where("sessionid is not null").groupBy("sessionid").count()
@@ -134,6 +133,12 @@ def test_newer_stream_law(spark, tables, arrivals):
     # Whatever is newest of all is newer than any mark it may have met.
     newest = joined.agg(F.max("event_timestamp")).first()[0]
     assert newest > m0 and stored.where(F.col("event_timestamp") == F.lit(newest)).count() > 0
+    # So is every event newer than all that arrived before it.
+    arrived = trail.coalesce(1).withColumn("_at", F.monotonically_increasing_id())
+    before = F.max("event_timestamp").over(Window.orderBy("_at").rowsBetween(Window.unboundedPreceding, -1))
+    records = arrived.withColumn("_before", before).where((F.col("event_timestamp") > F.lit(m0)) & (F.col("event_timestamp") > F.col("_before")))
+    assert records.count() > 1
+    assert records.select(*TRAIL_COLUMNS).exceptAll(stored.select(*TRAIL_COLUMNS)).count() == 0
 
 
 def test_latest_page_stream_equals_batch_page(spark, tables, arrivals):

@@ -42,6 +42,13 @@ def truncate_to_millis(col: Column | str) -> Column:
     ).cast("timestamp_ntz")
 
 
+def truncate_to_hour(col: Column | str) -> Column:
+    """The full hour at or before a wall-clock value."""
+    c = _c(col)
+    within = F.make_dt_interval(F.lit(0), F.lit(0), F.minute(c), F.extract(F.lit("SECOND"), c).cast("decimal(18,6)"))
+    return (c - within).cast("timestamp_ntz")
+
+
 def minus_hours(col: Column | str, hours: int) -> Column:
     """Wall-clock value ``hours`` earlier."""
     return (_c(col) - F.make_dt_interval(F.lit(0), F.lit(hours))).cast("timestamp_ntz")

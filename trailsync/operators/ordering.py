@@ -9,11 +9,13 @@ part, two rows that tie are equal in every column and so interchangeable.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trailsync.functions.time import ntz_literal
 from trailsync.schema import EVENT_TIME
 
 ENTRY = "entry_id"
@@ -49,3 +51,17 @@ def joined_order(df: DataFrame) -> list[Column]:
     """ORDER for joined rows: sessionid and sql_text break ties first."""
     return recency_order(df.columns, JOINED_LEADING)
 
+
+def order_key(row: Mapping[str, Column], leading: Sequence[str] = JOINED_LEADING) -> Column:
+    """ORDER as one value: of two rows, given by their columns, the one with the smaller value comes first."""
+    number = entry_number(row[ENTRY])
+    back = ntz_literal(dt.datetime.max) - row[EVENT_TIME]  # grows towards the past
+    first = [c for c in leading if c in row]
+    rest = [row[c] for c in first + [c for c in row if c not in first and c != EVENT_TIME]]
+    parts = [row[EVENT_TIME].isNotNull(), back, number.isNull(), -number, *(x for c in rest for x in (c.isNull(), c))]
+    return F.struct(*(p.alias(f"k{i}") for i, p in enumerate(parts)))
+
+
+def key_of(columns: Sequence[str], leading: Sequence[str] = JOINED_LEADING) -> Column:
+    """``order_key`` of each row of a frame with ``columns``."""
+    return order_key({c: F.col(c) for c in columns}, leading)

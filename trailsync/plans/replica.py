@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from trailsync.functions.text import truncate_text
+from trailsync.functions.text import clean_sql_text, truncate_text
 from trailsync.operators.dedup import keep_unseen
+from trailsync.operators.layout import append_layout
 from trailsync.operators.ordering import JOINED_LEADING, order_of
 from trailsync.operators.paging import at_or_after, time_bound
 from trailsync.plans.listing import JOINED_ORDER_SQL, JOINED_ROWS_SQL
-from trailsync.plans.replication import first_new_per_key
+from trailsync.plans.replication import CLEANED_TEXT_SQL, first_new_per_key
 from trailsync.schema import (
     APPEND_REPLICA_COLUMNS,
     EVENT_TIME,
@@ -24,7 +25,7 @@ from trailsync.schema import (
 )
 from trailsync.session import work_folder
 from trailsync.sources.json_export import as_json, write_json_lines
-from trailsync.sources.tables import ensure_table, overwrite, read_table, replace_from_self, table_path
+from trailsync.sources.tables import ensure_table, overwrite, read_path, read_table, reads_from, replace_from_self, table_path
 
 # ---------------------------------------------------------------- operators
 
@@ -136,9 +137,9 @@ def repair_append_replica(spark: SparkSession, path: str) -> DataFrame:
 
     Returns the repaired replica. The old table is kept beside it.
     """
-    replica = spark.read.parquet(path)
+    replica = read_path(spark, path)
     replace_from_self(replica.dropDuplicates([*TRAIL_COLUMNS, SQL_TEXT]).select(*APPEND_REPLICA_COLUMNS), path)
-    return spark.read.parquet(path)
+    return read_path(spark, path)
 
 
 def with_newest_events(replica: DataFrame, trail: DataFrame, detail: DataFrame) -> DataFrame:
@@ -157,6 +158,23 @@ def with_newest_events(replica: DataFrame, trail: DataFrame, detail: DataFrame)
     return shown.union(replica.where(F.col(SESSION).isNull()))
 
 
+def _cut(column: str) -> Column:
+    """A trail column as the keyed replica stores it: strings are cut to its widths."""
+    return F.left(column, F.lit(width_of(column))) if isinstance(TRAIL_SCHEMA[column].dataType, StringType) else F.col(column)
+
+
+def united(appended: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Every distinct event of ``appended``, and those of ``keyed`` that it lacks, in the append replica's layout.
+
+    The keyed replica cuts strings, so events are compared after the same cut and
+    the uncut row stays. SQL text is cleaned first. Page positions become NULL.
+    """
+    whole, short = (distinct_events(r.withColumn(SQL_TEXT, clean_sql_text(SQL_TEXT))) for r in (appended, keyed))
+    held = whole.select(*(_cut(c).alias(f"_{c}") for c in TRAIL_COLUMNS), F.col(SQL_TEXT).alias(f"_{SQL_TEXT}"))
+    same = [_cut(c).eqNullSafe(F.col(f"_{c}")) for c in TRAIL_COLUMNS] + [F.col(SQL_TEXT).eqNullSafe(F.col(f"_{SQL_TEXT}"))]
+    return append_layout(whole.union(short.join(held, same, "left_anti")), clean=False)
+
+
 def with_late_text(replica: DataFrame, detail: DataFrame) -> DataFrame:
     """Replica rows, those without SQL text given that of their raw records: the smallest
     by code point after the cut to 4,000, which the listing puts first."""
@@ -177,7 +195,7 @@ def coverage_by_day(trail: DataFrame, keyed: DataFrame, appended: DataFrame) ->
     Events are compared on the 20 trail columns, cut to the replica's widths.
     One aggregation over all three tables finds what they share.
     """
-    cut = [F.left(c, F.lit(width_of(c))).alias(c) if isinstance(TRAIL_SCHEMA[c].dataType, StringType) else F.col(c) for c in TRAIL_COLUMNS]
+    cut = [_cut(c).alias(c) for c in TRAIL_COLUMNS]
     marks = ("in_trail", "in_keyed", "in_append")
     all_rows = None
     for mark, table in zip(marks, (trail, keyed, appended), strict=True):
@@ -195,9 +213,14 @@ def replica_coverage_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_replica_sessions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the keyed replica to ``target`` with each stored session at its newest event, and return it."""
-    trail, detail = read_table(spark, folder, "audit_trail"), read_table(spark, folder, "audit_detail")
-    return _written(with_newest_events(_keyed(spark, folder), trail, detail), target)
+    """Write the keyed replica to ``target`` with each stored session at its newest event, and return it.
+
+    ``target`` may be the replica itself; the old table is then kept beside it.
+    """
+    replica, trail, detail = (read_table(spark, folder, t) for t in ("replica_keyed", "audit_trail", "audit_detail"))
+    rows, target = with_newest_events(replica, trail, detail), target or work_folder(spark, "replica")
+    (replace_from_self if reads_from(replica, target) else overwrite)(rows, target)
+    return read_path(spark, target)
 
 
 def fill_late_sql_text(spark: SparkSession, path: str, detail: DataFrame) -> DataFrame:
@@ -205,14 +228,15 @@ def fill_late_sql_text(spark: SparkSession, path: str, detail: DataFrame) -> Dat
 
     The old table is kept beside it.
     """
-    replace_from_self(with_late_text(spark.read.parquet(path), detail), path)
-    return spark.read.parquet(path)
+    replace_from_self(with_late_text(read_path(spark, path), detail), path)
+    return read_path(spark, path)
 
 
-def _written(rows: DataFrame, target: str | None) -> DataFrame:
-    target = target or work_folder(rows.sparkSession, "replica")
-    overwrite(rows, target)
-    return rows.sparkSession.read.parquet(target)
+def merge_replicas(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write both replicas, united with each stored event once, to ``target``, and return that table."""
+    target = target or work_folder(spark, "merged-replica")
+    overwrite(united(_appended(spark, folder), _keyed(spark, folder)), target)
+    return read_path(spark, target)
 
 
 def replica_append_missing(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,3 +311,18 @@ SELECT CAST(event_timestamp AS DATE) AS event_date, count(*) AS source_events,
   count_if(keyed) AS keyed_events, count_if(appended) AS append_events
 FROM events WHERE here GROUP BY 1
 """
+
+_STRINGS = [c for c in TRAIL_COLUMNS if isinstance(TRAIL_SCHEMA[c].dataType, StringType)]
+_SAME_CUT_SQL = " AND ".join(
+    f"left(k.{c}, {width_of(c)}) IS NOT DISTINCT FROM left(a.{c}, {width_of(c)})" if c in _STRINGS else f"k.{c} IS NOT DISTINCT FROM a.{c}"
+    for c in TRAIL_COLUMNS
+)
+
+MERGE_REPLICAS_SQL = f"""
+WITH a AS (SELECT DISTINCT {_TRAIL_LIST}, {CLEANED_TEXT_SQL} AS sql_text FROM replica_append),
+k AS (SELECT DISTINCT {_TRAIL_LIST}, {CLEANED_TEXT_SQL} AS sql_text FROM replica_keyed)
+SELECT *, CAST(NULL AS INTEGER) AS rnum, CAST(NULL AS INTEGER) AS rn FROM (
+  SELECT * FROM a
+  UNION ALL
+  SELECT * FROM k WHERE NOT EXISTS (SELECT 1 FROM a WHERE k.sql_text IS NOT DISTINCT FROM a.sql_text AND {_SAME_CUT_SQL}))
+"""

@@ -450,24 +450,24 @@ FROM (
 ) WHERE k = 1
 """
 
-_CLEAN_SQL = (
+CLEANED_TEXT_SQL = (
     "regexp_replace(replace(sql_text, chr(0), '?'), "
     "'UNLOCK[\\t\\n\\x0B\\f\\r \\x{00A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}"
     "\\x{202F}\\x{205F}\\x{3000}\\x{FEFF}]+', 'UNLOCK', 'g')"
 )
 
 SYNC_APPEND_ALL_SQL = f"""
-SELECT {_TRAIL_LIST}, {_CLEAN_SQL} AS sql_text,
+SELECT {_TRAIL_LIST}, {CLEANED_TEXT_SQL} AS sql_text,
        CAST(NULL AS INTEGER) AS rnum, CAST(NULL AS INTEGER) AS rn
 FROM ({JOINED_ROWS_SQL})
 """
 
 POLL_SYNC_APPEND_ALL_SQL = f"""
-SELECT {_TRAIL_LIST}, {_CLEAN_SQL} AS sql_text, rnum, rn FROM ({_PAGE_ONE_SQL})
+SELECT {_TRAIL_LIST}, {CLEANED_TEXT_SQL} AS sql_text, rnum, rn FROM ({_PAGE_ONE_SQL})
 """
 
 SYNC_IF_NEWER_SQL = f"""
-SELECT {_TRAIL_LIST}, {_CLEAN_SQL} AS sql_text,
+SELECT {_TRAIL_LIST}, {CLEANED_TEXT_SQL} AS sql_text,
        CAST(NULL AS INTEGER) AS rnum, CAST(NULL AS INTEGER) AS rn
 FROM ({JOINED_ROWS_SQL}) j
 WHERE j.event_timestamp IS NOT NULL
@@ -476,13 +476,13 @@ WHERE j.event_timestamp IS NOT NULL
 """
 
 SYNC_IF_NEWER_BATCH_SQL = f"""
-SELECT {_TRAIL_LIST}, {_CLEAN_SQL} AS sql_text, rnum, rn FROM ({_PAGE_ONE_SQL}) p
+SELECT {_TRAIL_LIST}, {CLEANED_TEXT_SQL} AS sql_text, rnum, rn FROM ({_PAGE_ONE_SQL}) p
 WHERE (SELECT min(event_timestamp) FROM ({_PAGE_ONE_SQL}))
     > (SELECT max(event_timestamp) FROM replica_append)
 """
 
 POLL_SYNC_IF_NEWER_SQL = f"""
-SELECT {_TRAIL_LIST}, {_CLEAN_SQL} AS sql_text, rnum, rn FROM ({_PAGE_ONE_SQL}) p
+SELECT {_TRAIL_LIST}, {CLEANED_TEXT_SQL} AS sql_text, rnum, rn FROM ({_PAGE_ONE_SQL}) p
 WHERE (SELECT date_trunc('millisecond', min(event_timestamp)) FROM ({_PAGE_ONE_SQL}))
     > (SELECT date_trunc('millisecond', max(event_timestamp)) FROM replica_append)
 """
@@ -498,7 +498,7 @@ SELECT {_TRAIL_LIST}, rnum, CAST(uuid() AS VARCHAR) AS uuid, sql_text FROM ({_PA
 
 # Page 2, stored with rn in rnum and rnum in rn.
 APPEND_COLUMNS_SWAPPED_SQL = f"""
-SELECT {_TRAIL_LIST}, {_CLEAN_SQL} AS sql_text,
+SELECT {_TRAIL_LIST}, {CLEANED_TEXT_SQL} AS sql_text,
        CAST(rn AS INTEGER) AS rnum, CAST(rn - 100 AS INTEGER) AS rn
 FROM ({RANKED_LISTING_SQL}) ranked WHERE rn BETWEEN 101 AND 200
 """

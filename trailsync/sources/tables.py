@@ -4,18 +4,21 @@ A *tables folder* holds one parquet table per name (``<folder>/<name>.parquet``)
 live databases are read through Spark's JDBC source with a partitioned,
 pushed-down query. Writers only ever append, replace a table Spark wrote
 itself, or overwrite the partitions of one batch, so reruns are repeatable.
+Tables that streams change (``versions``) are read and appended to like others.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from trailsync.schema import SQL_TEXT, width_of
+from trailsync.sources.versions import VersionedTable, is_versioned
 
 
 class SchemaMismatch(ValueError):
@@ -28,7 +31,12 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of a tables folder."""
-    return spark.read.parquet(table_path(folder, name))
+    return read_path(spark, table_path(folder, name))
+
+
+def read_path(spark: SparkSession, path: str) -> DataFrame:
+    """The table at ``path``, in its newest version if it has versions."""
+    return VersionedTable(spark, path).read() if is_versioned(spark, path) else spark.read.parquet(path)
 
 
 def read_jdbc(
@@ -107,20 +115,36 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     Fails if the table exists and has other columns or types.
     """
     try:
-        there = df.sparkSession.read.parquet(path)
+        there = read_path(df.sparkSession, path)
     except AnalysisException:
         there = None  # no table yet
     if there is not None:
         columns = [c for c in there.columns if c in df.columns]
         check_schema(df.select(*columns, *(c for c in df.columns if c not in columns)), there.schema, f"rows for {path}")
+    if is_versioned(df.sparkSession, path):
+        VersionedTable(df.sparkSession, path).append(df)
+        return
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def reads_from(df: DataFrame, path: str) -> bool:
+    """Whether ``df`` reads files of the table at ``path``."""
+    there = unquote(urlsplit(path).path).rstrip("/")
+    read = (unquote(urlsplit(f).path) for f in df.inputFiles())
+    return any(f == there or f.startswith(f"{there}/") for f in read)
+
+
 def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table at ``path``; a rerun leaves the same rows."""
+    """Replace the whole table at ``path``; a rerun leaves the same rows.
+
+    The old rows go first. So a table that ``df`` itself reads is refused, and
+    left as it is; ``replace_from_self`` can do that.
+    """
+    if reads_from(df, path):
+        raise ValueError(f"{path} can't be replaced by rows that are read from it")
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -137,9 +161,13 @@ def replace_from_self(df: DataFrame, path: str) -> str:
 
     The rows are first written beside it, and then both change names, so a
     failure leaves the old rows readable. Returns where the old table now lies;
-    it is kept.
+    it is kept. Between the two renames there is no table at ``path``; one with
+    versions has no such gap.
     """
     spark = df.sparkSession
+    if is_versioned(spark, path):
+        VersionedTable(spark, path).replace(df)
+        return path
     new, old = (f"{path.rstrip('/')}.{kind}-{uuid.uuid4().hex}" for kind in ("new", "old"))
     df.write.parquet(new)
     at = spark._jvm.org.apache.hadoop.fs.Path

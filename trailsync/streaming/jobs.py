@@ -11,22 +11,23 @@ against the folder where trail files arrive.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trailsync.operators.conform import REASON
+from trailsync.schema import SQL_TEXT, TRAIL_COLUMNS
 from trailsync.session import work_folder
 from trailsync.sources.tables import read_table
+from trailsync.sources.versions import VersionedTable
 from trailsync.streaming import landing
 from trailsync.streaming.replication import (
     APPEND_POLICY,
     INSTANT_POLICY,
     NEWER_POLICY,
-    LAYOUTS,
     SESSION_POLICY,
-    adopt_replica,
     current_page,
     run_to_end,
     start_latest_page,
     start_sync,
-    stored_rows,
 )
 
 
@@ -40,8 +41,9 @@ def _details(spark: SparkSession, folder: str):
 
 
 def _synced(
-    spark: SparkSession, folder: str, policy: str, replica: str | None, work: str | None, names: str = "audit_trail"
-) -> DataFrame:
+    spark: SparkSession, folder: str, policy: str, replica: str | None, work: str | None, names: str = "audit_trail", rejects: str | None = None
+) -> VersionedTable:
+    """The replica, a copy that streams can add to, once the trail files there are have been added."""
     work = work or work_folder(spark, f"stream-{policy}")
     query = start_sync(
         spark,
@@ -51,45 +53,51 @@ def _synced(
         f"{work}/checkpoint",
         policy,
         replica=None if replica is None else read_table(spark, folder, replica),
+        rejects=rejects,
     )
     run_to_end(query)
-    layout = LAYOUTS[policy]
-    return stored_rows(spark, f"{work}/rows", layout).select(*layout.fieldNames())
+    return VersionedTable(spark, f"{work}/rows")
 
 
 def stream_sync_by_session(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Rows a session-keyed replication stream adds to the keyed replica."""
-    return _synced(spark, folder, SESSION_POLICY, "replica_keyed", work)
+    return _synced(spark, folder, SESSION_POLICY, "replica_keyed", work).read(added=True)
 
 
 def stream_sync_by_timestamp(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Rows an instant-keyed replication stream adds to the keyed replica."""
-    return _synced(spark, folder, INSTANT_POLICY, "replica_keyed", work)
+    return _synced(spark, folder, INSTANT_POLICY, "replica_keyed", work).read(added=True)
 
 
 def stream_sync_append_all(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Rows an append replication stream adds: every joined event once."""
-    return _synced(spark, folder, APPEND_POLICY, None, work)
+    return _synced(spark, folder, APPEND_POLICY, None, work).read(added=True)
 
 
 def stream_sync_if_newer(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Rows a high-water-mark stream adds to the append replica."""
-    return _synced(spark, folder, NEWER_POLICY, "replica_append", work)
+    return _synced(spark, folder, NEWER_POLICY, "replica_append", work).read(added=True)
 
 
 def stream_sync_by_session_restart(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Rows a session-keyed stream adds when it is stopped after two trail files and resumed with all four."""
     work = work or work_folder(spark, "stream-restart")
     for names in ("trail_file_[12]", "trail_file_[1234]"):
-        rows = _synced(spark, folder, SESSION_POLICY, "replica_keyed", work, names)
-    return rows
+        replica = _synced(spark, folder, SESSION_POLICY, "replica_keyed", work, names)
+    return replica.read(added=True)
 
 
 def replica_after_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The append replica as its readers see it once a stream has added all trail files to it."""
-    work = work or work_folder(spark, "replica-after-stream")
-    adopt_replica(read_table(spark, folder, "replica_append"), f"{work}/rows", APPEND_POLICY)
-    return _synced(spark, folder, APPEND_POLICY, None, work, "trail_file_[1234]")
+    return _synced(spark, folder, APPEND_POLICY, "replica_append", work, "trail_file_[1234]").read()
+
+
+def stream_with_quarantine(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """All joined events of the trail files: those stored, and those set aside with the columns that don't fit."""
+    work = work or work_folder(spark, "stream-quarantine")
+    stored = _synced(spark, folder, APPEND_POLICY, None, work, "trail_file_[1234]", rejects=f"{work}/rejects").read()
+    rejected = VersionedTable(spark, f"{work}/rejects").read()
+    return stored.select(*TRAIL_COLUMNS, SQL_TEXT, F.lit(None).cast("string").alias(REASON)).union(rejected)
 
 
 def stream_latest_page(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

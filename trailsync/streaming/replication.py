@@ -2,11 +2,11 @@
 
 Trail files are read as a stream in arrival order; each micro-batch is joined
 to the detail records there are by then and handed to a replication policy inside
-``foreachBatch``. The replica's state is its initial rows plus every row the
-stream stored before; the stream writes each micro-batch into its own
-``batch_id`` partition with dynamic overwrite, so a micro-batch replayed after
-a failure replaces its own rows instead of adding to them, and the checkpoint
-makes a restarted query resume after the last committed micro-batch.
+``foreachBatch``. Rows go into the replica's own table, which has versions: it
+knows which micro-batches it holds, so one replayed after a failure adds
+nothing, and the checkpoint makes a restarted query resume after the last
+committed micro-batch. Under the session policy the replica is dealt to buckets
+by session, and a micro-batch reads only the buckets of its own sessions.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from trailsync.functions.text import clean_sql_text
+from trailsync.operators.conform import REASON, conform, misfits
 from trailsync.operators.enrich import attach_sql_text
 from trailsync.operators.layout import append_layout, keyed_layout
 from trailsync.operators.ordering import joined_order
@@ -35,6 +37,7 @@ from trailsync.schema import (
     TRAIL_SCHEMA,
 )
 from trailsync.sources.tables import check_schema, overwrite_partitions
+from trailsync.sources.versions import VersionedTable, create, stream_name
 
 BATCH = "batch_id"
 SLOT = "slot"
@@ -52,20 +55,17 @@ LAYOUTS = {
 }
 
 PAGE_SCHEMA = T.StructType(
-    TRAIL_SCHEMA.fields
-    + [
-        T.StructField(SQL_TEXT, T.StringType(), True),
-        T.StructField("rn", T.IntegerType(), True),
-        T.StructField("rnum", T.IntegerType(), True),
+    [
+        *TRAIL_SCHEMA.fields,
+        T.StructField(SQL_TEXT, T.StringType()),
+        *(T.StructField(c, T.IntegerType()) for c in ("rn", "rnum")),
+        T.StructField(BATCH, T.LongType()),
+        T.StructField(SLOT, T.IntegerType()),
     ]
 )
 
-
-PAGE_SCHEMA = T.StructType(PAGE_SCHEMA.fields + [T.StructField(BATCH, T.LongType()), T.StructField(SLOT, T.IntegerType())])
-
-
-def with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(BATCH, T.LongType(), True)])
+#: Rows that don't fit the replica's columns, with the names of those columns.
+REJECTED_SCHEMA = T.StructType([*TRAIL_SCHEMA.fields, T.StructField(SQL_TEXT, T.StringType()), T.StructField(REASON, T.StringType())])
 
 
 def trail_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -86,23 +86,10 @@ def trail_stream(spark: SparkSession, source: str, files_per_trigger: int | None
     return reader.parquet(source)
 
 
-def stored_rows(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """Everything a stream has stored at ``target``, with its ``batch_id``."""
-    return spark.read.schema(with_batch(schema)).parquet(target)
-
-
-def adopt_replica(replica: DataFrame, target: str, policy: str) -> None:
-    """Make an existing replica the beginning of a stream's own table at ``target``.
-
-    Its rows become the partition before the first micro-batch. A repeated call
-    replaces them by themselves, so it is safe before every start.
-    """
-    rows = replica.select(*LAYOUTS[policy].fieldNames()).withColumn(BATCH, F.lit(-1).cast("long"))
-    overwrite_partitions(rows, target, [BATCH])
-
-
-def _prepare_target(spark: SparkSession, target: str, schema: T.StructType) -> None:
-    spark.createDataFrame([], with_batch(schema)).write.mode("ignore").partitionBy(BATCH).parquet(target)
+def replica_table(replica: DataFrame, target: str, policy: str, buckets: int = 32) -> VersionedTable:
+    """The table at ``target`` that streams can add to; made of the rows of ``replica`` if there is none yet."""
+    rows = replica.select(*LAYOUTS[policy].fieldNames())
+    return create(rows, target, SESSION if policy == SESSION_POLICY else None, buckets)
 
 
 def _trigger(writer, trigger: dict | None):
@@ -134,6 +121,23 @@ def rows_for_batch(policy: str, trail: DataFrame, detail: DataFrame, state: Data
     raise ValueError(f"unknown policy {policy!r}")
 
 
+def rejected_rows(bad: DataFrame, detail: DataFrame) -> DataFrame:
+    """Trail rows that carry a ``reason``, with their cleaned SQL text."""
+    joined = attach_sql_text(bad, detail)
+    return joined.select(*TRAIL_COLUMNS, clean_sql_text(SQL_TEXT).alias(SQL_TEXT), misfits().alias(REASON))
+
+
+def each_batch(
+    stream: DataFrame, checkpoint: str, work: Callable[[DataFrame, tuple[str, int]], None], trigger: dict | None = None
+) -> StreamingQuery:
+    """Run ``work`` on each micro-batch, which is named by the stream's lasting id and its number."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        work(batch, (stream_name(batch.sparkSession, checkpoint), batch_id))
+
+    return _trigger(stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint), trigger).start()
+
+
 def start_sync(
     spark: SparkSession,
     source: str,
@@ -143,33 +147,33 @@ def start_sync(
     policy: str,
     *,
     replica: DataFrame | None = None,
+    rejects: str | None = None,
     trigger: dict | None = None,
     files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start continuous replication of the trail files at ``source``.
-
-    ``replica`` holds the rows already stored before the stream (read, never
-    written); new rows land at ``target``, one partition per micro-batch.
-    ``detail`` is called for each micro-batch, so records that arrive later
-    are found. ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
-    what is available, then stop).
+    """Start continuous replication of the trail files at ``source`` into the replica at ``target``.
+
+    If there is no such table yet, it begins with the rows of ``replica`` (read,
+    never written), or empty. ``detail`` is called for each micro-batch, so
+    records that arrive later are found. With ``rejects``, rows that don't fit
+    the replica's columns go to the table there, with the reason, instead.
+    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process what
+    is available, then stop).
     """
-    schema = LAYOUTS[policy]
-    _prepare_target(spark, target, schema)
-    columns = schema.fieldNames()
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        earlier = stored_rows(spark, target, schema).where(F.col(BATCH) != batch_id).select(*columns)
-        state = earlier if replica is None else replica.select(*columns).unionByName(earlier)
-        rows = rows_for_batch(policy, batch, detail(), state).withColumn(BATCH, F.lit(batch_id).cast("long"))
-        # One write evaluates the rows once, so each UUID is drawn once. The
-        # state reads only other batches' partitions, and the new partition is
-        # committed when the write ends, so reading and writing one table is safe.
-        overwrite_partitions(rows, target, [BATCH])
-
-    stream = trail_stream(spark, source, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    table = replica_table(spark.createDataFrame([], LAYOUTS[policy]) if replica is None else replica, target, policy)
+    set_aside = None if rejects is None else create(spark.createDataFrame([], REJECTED_SCHEMA), rejects)
+
+    def work(batch: DataFrame, name: tuple[str, int]) -> None:
+        if set_aside is not None:
+            # Only trail columns can fail to fit, so rows part before the join.
+            batch, bad = conform(batch)
+            set_aside.append(rejected_rows(bad, detail()), name)
+        if not table.has(name):
+            state = table.read(table.buckets_of(batch) if policy == SESSION_POLICY else None)
+            # One write evaluates the rows once, so each UUID is drawn once.
+            table.append(rows_for_batch(policy, batch, detail(), state), name)
+
+    return each_batch(trail_stream(spark, source, files_per_trigger), checkpoint, work, trigger)
 
 
 def start_latest_page(
