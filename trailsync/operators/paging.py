@@ -6,10 +6,10 @@ entry number, with which the order begins. Counting groups reads two columns,
 and numbering rows within groups needs no task to hold more than one group, so
 whole tables are ranked without a global sort and without stored copies.
 
-A page first bounds the event time: counts of rows per hour tell the newest
-hour that the page can't reach past, and the bound reaches the scan as a pushed
-filter. The rows from that hour on are ranked like a whole table. Pages work
-alike at every depth.
+A page needs only the hours that it lies in. Counts of rows per hour tell which
+these are and how many rows come before them; the bounds reach the scans as
+pushed filters, and what is left is a short top-k. Pages work alike at every
+depth.
 """
 
 from __future__ import annotations
@@ -63,6 +63,20 @@ def rank_range(
     return ranked.where(F.col(name).between(first, last)).withColumn(name, F.col(name).cast("int"))
 
 
+#: Up to so many rows are ranked as one sorted list, more of them by their groups.
+SORTED_ROWS = 100_000
+
+
+def rank_first(df: DataFrame, order: Sequence[Column], first: int, last: int, before: int = 0, name: str = "rn") -> DataFrame:
+    """Rows ranked ``first`` to ``last``, where ``before`` rows that are not in ``df`` come before all of its rows."""
+    if last - before > SORTED_ROWS:
+        ranked = rank_range(df, order, first - before, last - before, name)
+        return ranked.withColumn(name, (F.col(name) + before).cast("int"))
+    top = df.orderBy(*order).limit(last - before)  # each task sends no more than that
+    ranked = top.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + before).cast("int"))
+    return ranked.where(F.col(name) >= first)
+
+
 def at_or_after(df: DataFrame, bound: Column, time_col: str = EVENT_TIME, date_col: str = "event_date") -> DataFrame:
     """Rows whose time is NULL or at or after ``bound``.
 

@@ -2,9 +2,10 @@
 
 The listing pairs every trail event with its SQL text (a left join on session
 and instant, text cut to 4,000 code points) and ranks the joined rows by the
-recency ORDER. For a page, a one-column scalar subquery first counts events per
-hour to find how far back the page can reach. That bound is pushed into both
-parquet scans, so the join only sees those events and their records.
+recency ORDER. A page first finds the hours that it lies in, from counts per hour.
+Their bounds are pushed into both parquet scans, so the join only sees those
+events and their records. With a stored index of the hours, which landing jobs
+and streams keep current, nothing else of the trail is read at any depth.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from pyspark.sql import types as T
 from trailsync.functions.requests import page_number, page_reason
 from trailsync.functions.time import on_day
 from trailsync.operators import enrich
+from trailsync.operators.hours import hours_of, joined_counts, listing_index
 from trailsync.operators.ordering import joined_order, order_of, recency_order
 from trailsync.operators.paging import (
     at_or_after,
     check_page,
     page_bounds,
     rank_all,
+    rank_first,
     rank_range,
     storage_page,
     time_bound,
@@ -78,15 +81,37 @@ def listing_length(trail: DataFrame, detail: DataFrame) -> int:
 
 
 def listing_page(
-    trail: DataFrame, detail: DataFrame, page: int = 1, size: int = PAGE_SIZE, growing: bool = False
+    trail: DataFrame,
+    detail: DataFrame,
+    page: int = 1,
+    size: int = PAGE_SIZE,
+    growing: bool = False,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """One page of the listing: the 20 trail columns, sql_text, rn and rnum.
 
     ``rnum`` numbers the page's rows from 1 in rank order. ``growing`` gives
-    the literal paging where page p holds up to ``size * p`` rows.
+    the literal paging where page p holds up to ``size * p`` rows. ``index`` is
+    a ``listing_index`` of the same trail and detail records; without it, the
+    hours are counted anew.
     """
     first, last = page_bounds(page, size, growing)
-    rows = listing(trail, detail, first, last)
+    before = 0
+    if index is None:
+        # Each event has a joined row at least, so none before this hour can be on the page.
+        bound = time_bound(trail, last)
+        trail, detail = at_or_after(trail, bound), detail.where(F.col(EVENT_TIME) >= bound)
+        if first > 1:
+            index = listing_index(joined_counts(trail, detail), size)
+    if index is not None:
+        found = hours_of(index, first, last)
+        if found is None:
+            trail = trail.limit(0)
+        else:
+            within, before = found
+            trail, detail = trail.where(within), detail.where(within)
+    joined = enrich.attach_sql_text(trail, detail)
+    rows = rank_first(joined, joined_order(joined), first, last, before)
     return rows.select(*TRAIL_COLUMNS, SQL_TEXT, "rn", (F.col("rn") - (first - 1)).cast("int").alias("rnum"))
 
 
@@ -99,7 +124,7 @@ def trail_page(trail: DataFrame, page: int = 1, size: int = PAGE_SIZE, running:
     first, last = page_bounds(page, size)
     bound = time_bound(trail, last)
     newest = at_or_after(trail, bound).select(*TRAIL_COLUMNS)
-    rows = rank_range(newest, order_of(newest), first, last)
+    rows = rank_first(newest, order_of(newest), first, last)
     if running:
         return rows.withColumnRenamed("rn", "rnum")
     return rows.withColumn("rnum", (F.col("rn") - (first - 1)).cast("int"))
