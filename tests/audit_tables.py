@@ -23,6 +23,7 @@ TABLES = [
     "text_lookups",
     "page_requests",
     "deep_page_requests",
+    *(f"trail_file_{n}" for n in range(1, 5)),
 ]
 
 

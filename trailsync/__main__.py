@@ -19,12 +19,12 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailsync.plans import detail, ingest, listing, lookups, replica, replication, trail
+from trailsync.plans import detail, ingest, listing, lookups, replica, replication, security, trail
 from trailsync.plans.replication import store
 from trailsync.session import checkpoint_folder
 from trailsync.streaming import jobs as stream_jobs
 
-_MODULES = (listing, replication, replica, detail, trail, lookups, ingest, stream_jobs)
+_MODULES = (listing, replication, replica, detail, trail, lookups, ingest, security, stream_jobs)
 # Table readers that take (spark, folder) but are not jobs.
 _HELPERS = {"trail_of", "detail_of"}
 
@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--page", type=int, help="page number, for jobs that take one")
     parser.add_argument("--as-of", help="calendar day YYYY-MM-DD, for jobs that take one")
     parser.add_argument("--target", help="table that a landing job replaces")
+    parser.add_argument("--hours", help="the listing's rows in each hour, kept by a stream; a page then reads only its own hours")
     parser.add_argument("--work", help="folder where a stream job keeps its rows and takes up where it stopped")
     parser.add_argument("--every", type=float, metavar="SECONDS", help="with --append-to: run the job again and again, starts this far apart")
     parser.add_argument("--times", type=int, help="with --every: stop after so many runs")
@@ -62,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("--every needs --append-to")
 
     fn = jobs[args.job]
-    given = {name: getattr(args, name) for name in ("page", "as_of", "target", "work")}
+    given = {name: getattr(args, name) for name in ("page", "as_of", "target", "hours", "work")}
     kwargs = {name: value for name, value in given.items() if value is not None}
     for name in kwargs.keys() - inspect.signature(fn).parameters.keys():
         parser.error(f"{args.job} takes no --{name.replace('_', '-')}")

@@ -11,16 +11,17 @@ and streams keep current, nothing else of the trail is read at any depth.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trailsync.functions.requests import page_number, page_reason
-from trailsync.functions.time import on_day
+from trailsync.functions.time import ntz_literal, on_day
 from trailsync.operators import enrich
 from trailsync.operators.hours import hours_of, joined_counts, listing_index
-from trailsync.operators.ordering import joined_order, order_of, recency_order
+from trailsync.operators.ordering import joined_order, key_of, order_key, order_of, recency_order
 from trailsync.operators.paging import (
     at_or_after,
     check_page,
@@ -32,8 +33,9 @@ from trailsync.operators.paging import (
     time_bound,
 )
 from trailsync.schema import EVENT_TIME, PAGE_COLUMNS, SQL_TEXT, TRAIL_COLUMNS, TRAIL_SCHEMA
+from trailsync.session import work_folder
 from trailsync.sources.json_export import as_json
-from trailsync.sources.tables import read_table
+from trailsync.sources.tables import read_path, read_table, table_path
 
 PAGE_SIZE = 100
 
@@ -115,6 +117,53 @@ def listing_page(
     return rows.select(*TRAIL_COLUMNS, SQL_TEXT, "rn", (F.col("rn") - (first - 1)).cast("int").alias("rnum"))
 
 
+@dataclass(frozen=True)
+class Position:
+    """Where a reader of the listing stopped: the last row it got, and how many rows equal to that one it has."""
+
+    row: Row
+    copies: int
+
+
+def read_on(trail: DataFrame, detail: DataFrame, after: Position | None = None, size: int | None = None) -> DataFrame:
+    """The next ``size`` joined rows (default: all) after a position, newest first, numbered by ``rnum``.
+
+    A position is a place in ORDER, not a page number, so events that arrive
+    meanwhile shift nothing: newer ones are left out, older ones follow in turn.
+    """
+    skip = 0
+    if after is not None:
+        skip, time = after.copies, after.row[EVENT_TIME]
+        if time is not None:
+            trail, detail = (t.where(F.col(EVENT_TIME) <= ntz_literal(time)) for t in (trail, detail))
+    joined = enrich.attach_sql_text(trail, detail)
+    if after is not None:
+        joined = joined.where(key_of(joined.columns) >= order_key(_literals(after.row)))
+    order = joined_order(joined)
+    if size is None:
+        rows = rank_all(joined, order, "rnum").where(F.col("rnum") > skip)
+    else:
+        rows = rank_first(joined, order, skip + 1, skip + size, name="rnum")
+    return rows.withColumn("rnum", (F.col("rnum") - skip).cast("int"))
+
+
+def position_after(rows: DataFrame, before: Position | None = None) -> Position | None:
+    """The position after ``rows``, as ``read_on`` returned them from the position ``before``."""
+    last = rows.orderBy(F.col("rnum").desc()).drop("rnum").first()
+    if last is None:
+        return before
+    copies = rows.where(key_of([*TRAIL_COLUMNS, SQL_TEXT]) == order_key(_literals(last))).count()
+    last = last.asDict()
+    last = Row(**{c: last[c] for c in [*TRAIL_COLUMNS, SQL_TEXT]})
+    return Position(last, copies + (before.copies if before is not None and before.row == last else 0))
+
+
+def _literals(row: Row) -> dict[str, Column]:
+    types = {**{f.name: f.dataType for f in TRAIL_SCHEMA}, SQL_TEXT: T.StringType()}
+    literal = lambda v: ntz_literal(v) if isinstance(v, dt.datetime) else F.lit(v)
+    return {c: literal(row[c]).cast(types[c]) for c in [*TRAIL_COLUMNS, SQL_TEXT]}
+
+
 def trail_page(trail: DataFrame, page: int = 1, size: int = PAGE_SIZE, running: bool = True) -> DataFrame:
     """A page of the trail alone, newest first.
 
@@ -133,9 +182,14 @@ def trail_page(trail: DataFrame, page: int = 1, size: int = PAGE_SIZE, running:
 # --------------------------------------------------------------------- jobs
 
 
-def audit_page(spark: SparkSession, folder: str, page: int = 1, size: int = PAGE_SIZE) -> DataFrame:
-    """Flagship listing: page ``page`` of the newest events with their SQL text."""
-    return listing_page(trail_of(spark, folder), detail_of(spark, folder), check_page(page), size)
+def audit_page(spark: SparkSession, folder: str, page: int = 1, size: int = PAGE_SIZE, hours: str | None = None) -> DataFrame:
+    """Flagship listing: page ``page`` of the newest events with their SQL text.
+
+    ``hours`` is a table of the listing's rows in each hour, as a stream keeps
+    it. With it, only the page's own hours are read.
+    """
+    index = None if hours is None else listing_index(read_path(spark, hours), size)
+    return listing_page(trail_of(spark, folder), detail_of(spark, folder), check_page(page), size, index=index)
 
 
 def audit_page_growing(spark: SparkSession, folder: str, page: int = 1, size: int = PAGE_SIZE) -> DataFrame:
@@ -143,6 +197,17 @@ def audit_page_growing(spark: SparkSession, folder: str, page: int = 1, size: in
     return listing_page(trail_of(spark, folder), detail_of(spark, folder), check_page(page), size, growing=True)
 
 
+def read_listing_onward(spark: SparkSession, folder: str, size: int = PAGE_SIZE) -> DataFrame:
+    """One reader's way through the listing while four trail files arrive: a page after each file, the rest at the end."""
+    reads, position = work_folder(spark, "reads"), None
+    for number in range(1, 5):
+        arrived = spark.read.parquet(*(table_path(folder, f"trail_file_{n}") for n in range(1, number + 1)))
+        path = f"{reads}/read_no={number}"
+        read_on(arrived, detail_of(spark, folder), position, size if number < 4 else None).write.parquet(path)
+        position = position_after(spark.read.parquet(path), position)
+    return spark.read.parquet(reads).select("read_no", *TRAIL_COLUMNS, SQL_TEXT, "rnum")
+
+
 def audit_page_json(spark: SparkSession, folder: str, page: int = 1) -> DataFrame:
     """A listing page as the JSON objects the listing endpoint returns."""
     rows = audit_page(spark, folder, page)

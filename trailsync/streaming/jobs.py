@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailsync.operators.conform import REASON
+from trailsync.operators.hours import listing_index
+from trailsync.plans.listing import JOINED_ORDER_SQL, PAGE_SIZE
 from trailsync.schema import SQL_TEXT, TRAIL_COLUMNS
 from trailsync.session import work_folder
 from trailsync.sources.tables import read_table
 from trailsync.sources.versions import VersionedTable
 from trailsync.streaming import landing
+from trailsync.streaming.hours import start_hour_counts
 from trailsync.streaming.replication import (
     APPEND_POLICY,
     INSTANT_POLICY,
@@ -29,6 +32,7 @@ from trailsync.streaming.replication import (
     start_latest_page,
     start_sync,
 )
+from trailsync.streaming.sessions import start_current_sessions
 
 
 def trail_files(folder: str, names: str = "audit_trail") -> str:
@@ -100,6 +104,29 @@ def stream_with_quarantine(spark: SparkSession, folder: str, work: str | None =
     return stored.select(*TRAIL_COLUMNS, SQL_TEXT, F.lit(None).cast("string").alias(REASON)).union(rejected)
 
 
+def hourly_listing_index(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Where each hour's events begin in the listing of all trail files, and on which page."""
+    work = work or work_folder(spark, "hourly-index")
+    source = trail_files(folder, "trail_file_[1234]")
+    run_to_end(start_hour_counts(spark, source, _details(spark, folder), f"{work}/hours", f"{work}/checkpoint"))
+    return listing_index(VersionedTable(spark, f"{work}/hours").read(), PAGE_SIZE)
+
+
+def current_sessions_after_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """The keyed replica with every session at its newest event, once a stream has read all trail files."""
+    work = work or work_folder(spark, "current-sessions")
+    query = start_current_sessions(
+        spark,
+        trail_files(folder, "trail_file_[1234]"),
+        _details(spark, folder),
+        f"{work}/rows",
+        f"{work}/checkpoint",
+        replica=read_table(spark, folder, "replica_keyed"),
+    )
+    run_to_end(query)
+    return VersionedTable(spark, f"{work}/rows").read()
+
+
 def stream_latest_page(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """The first listing page as the stream last published it."""
     work = work or work_folder(spark, "stream_latest_page")
@@ -132,3 +159,29 @@ def stream_ingest_audit_trail(spark: SparkSession, folder: str, work: str | None
 # Stream results that do not depend on micro-batch bounds, as plain SQL.
 
 STREAM_DISTINCT_OS_USERNAMES_SQL = "SELECT DISTINCT os_username FROM audit_trail"
+
+_TRAIL_FILES_SQL = " UNION ALL ".join(f"SELECT * FROM trail_file_{n}" for n in range(1, 5))
+
+HOURLY_LISTING_INDEX_SQL = f"""
+SELECT *, CAST((newest_rn - 1) // 100 + 1 AS BIGINT) AS page FROM (
+  SELECT event_hour, joined_rows, CAST(sum(joined_rows) OVER (ORDER BY event_hour DESC) - joined_rows + 1 AS BIGINT) AS newest_rn FROM (
+    SELECT date_trunc('hour', t.event_timestamp) AS event_hour, count(*) AS joined_rows
+    FROM ({_TRAIL_FILES_SQL}) t LEFT JOIN audit_detail d ON t.sessionid = d.sessionid AND t.event_timestamp = d.event_timestamp
+    GROUP BY 1))
+"""
+
+# Each stored row competes with its session's joined rows; sessions not stored yet get their first one.
+CURRENT_SESSIONS_SQL = f"""
+WITH joined AS (
+  SELECT t.*, left(d.sql_text, 4000) AS sql_text
+  FROM ({_TRAIL_FILES_SQL}) t LEFT JOIN audit_detail d ON t.sessionid = d.sessionid AND t.event_timestamp = d.event_timestamp
+), offered AS (
+  SELECT *, 0 AS later FROM replica_keyed
+  UNION ALL BY NAME
+  SELECT j.*, CAST(NULL AS INTEGER) AS rnum, r.uuid, 1 AS later FROM replica_keyed r JOIN joined j ON r.sessionid = j.sessionid
+  UNION ALL BY NAME
+  SELECT j.*, CAST(NULL AS INTEGER) AS rnum, 'session ' || sessionid AS uuid, 1 AS later
+  FROM joined j WHERE sessionid NOT IN (SELECT sessionid FROM replica_keyed WHERE sessionid IS NOT NULL)
+)
+SELECT * EXCLUDE (later) FROM offered QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY {JOINED_ORDER_SQL}, later) = 1
+"""
