@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from audit_tables import tables_dir
 from trailsync.operators.paging import storage_page
 from trailsync.plans import ingest, listing, replica, replication
-from trailsync.schema import KEYED_REPLICA_SCHEMA, TRAIL_SCHEMA
-from trailsync.sources.tables import SchemaMismatch, ensure_table, read_typed
+from trailsync.plans.lookups import answer_lookups
+from trailsync.schema import DETAIL_SCHEMA, KEYED_REPLICA_SCHEMA, TRAIL_SCHEMA
+from trailsync.sources.tables import SchemaMismatch, ensure_table, findable_by, overwrite, read_typed
 
 
 @pytest.fixture(scope="module")
@@ -191,3 +192,21 @@ def test_quarantine_matches_a_plain_width_check(spark, small):
             expected.append(repr(tuple(row[c] for c in TRAIL_COLUMNS + ["sql_text"]) + (",".join(bad),)))
     got = [repr(tuple(r[c] for c in TRAIL_COLUMNS + ["sql_text", "reason"])) for r in rejected]
     assert sorted(got) == sorted(expected) and expected
+
+
+def test_a_few_lookups_read_few_row_groups(spark, small):
+    detail = read_typed(spark, f"{small}/audit_detail.parquet", DETAIL_SCHEMA)
+    target = os.path.join(scratch("bloom"), "detail")
+    # Random sessions in many row groups, so that neither their ranges nor a dictionary could tell them apart.
+    many = detail.limit(200).crossJoin(spark.range(500)).withColumn("sessionid", F.md5(F.concat("event_timestamp", "id")))
+    small_groups = findable_by("sessionid") | {"parquet.block.size": "200000", "parquet.enable.dictionary": "false"}
+    overwrite(many.drop("id").coalesce(1), target, options=small_groups)
+    landed = spark.read.parquet(target)
+    one = landed.limit(1).collect()[0]
+    lookup = [(1, one.sessionid, str(one.event_timestamp))]
+    lookups = spark.createDataFrame(lookup, "lookup_id long, sessionid string, event_timestamp_text string")
+    assert answer_lookups(lookups, landed).count() == 1
+    scan = landed.where(F.col("sessionid").isin([one.sessionid]))
+    assert len(scan.collect()) == 1
+    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    assert leaf.metrics().apply("numOutputRows").value() < landed.count() / 5

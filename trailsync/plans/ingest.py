@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 
 from trailsync.functions.time import event_date
 from trailsync.operators.enrich import joinable_detail
-from trailsync.schema import DETAIL_SCHEMA, EVENT_TIME, LEGACY_SCHEMA, TRAIL_SCHEMA
+from trailsync.schema import DETAIL_SCHEMA, EVENT_TIME, LEGACY_SCHEMA, SESSION, TRAIL_SCHEMA
 from trailsync.session import work_folder
-from trailsync.sources.tables import overwrite, read_typed, table_path
+from trailsync.sources.tables import findable_by, overwrite, read_typed, table_path
 
 EVENT_DATE = "event_date"
 LANDED_TRAIL_SCHEMA = T.StructType(TRAIL_SCHEMA.fields + [T.StructField(EVENT_DATE, T.DateType(), True)])
@@ -39,9 +39,12 @@ def land_legacy_trail(spark: SparkSession, source: str, target: str) -> DataFram
 
 
 def land_detail(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Keep joinable detail records with their text cut to the listing's limit."""
+    """Keep joinable detail records with their text cut to the listing's limit.
+
+    Bloom filters let a lookup of a few sessions read only the row groups that hold them.
+    """
     detail = read_typed(spark, source, DETAIL_SCHEMA)
-    overwrite(joinable_detail(detail, extra=("os_user",)), target)
+    overwrite(joinable_detail(detail, extra=("os_user",)), target, options=findable_by(SESSION))
     return spark.read.schema(PREPARED_DETAIL_SCHEMA).parquet(target)
 
 

@@ -137,15 +137,20 @@ def reads_from(df: DataFrame, path: str) -> bool:
     return any(f == there or f.startswith(f"{there}/") for f in read)
 
 
-def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table at ``path``; a rerun leaves the same rows.
+def findable_by(*columns: str) -> dict[str, str]:
+    """Writer options for Parquet Bloom filters, by which a look for single values skips most row groups."""
+    return {"parquet.bloom.filter.adaptive.enabled": "true", **{f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}}
+
+
+def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> None:
+    """Replace the whole table at ``path``; a rerun leaves the same rows. ``options`` are passed to the writer.
 
     The old rows go first. So a table that ``df`` itself reads is refused, and
     left as it is; ``replace_from_self`` can do that.
     """
     if reads_from(df, path):
         raise ValueError(f"{path} can't be replaced by rows that are read from it")
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
