@@ -55,6 +55,9 @@ ARROW = {
     "binary": pa.binary(),
     "array<string>": pa.list_(pa.string()),
     "array<struct<start:int,end:int>>": pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])),
+    "array<struct<item_id:string,start:int,end:int>>": pa.list_(
+        pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    ),
     "array<struct<kind:string,start:int,end:int>>": pa.list_(
         pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
     ),
