@@ -5,7 +5,8 @@ which may as well be a checksum or a file name. Such a weak candidate is reporte
 only when its other parts are near: what it gives access to or whom it belongs
 to. Parts are joined on the overlap of their surroundings within a text. A plain
 web link is such a part only beside an identifier, and the host and path of an
-address are never candidates themselves.
+address are never candidates themselves. Neither are inline data nor names made
+of words, as files and classes have.
 """
 
 from __future__ import annotations
@@ -29,6 +30,11 @@ KINDS = ("assign", "access", "hex", "linked")
 #: A run that is long enough to hold any credential without a name in front.
 LONG_RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 WEAK = re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z])[A-Za-z0-9+/_=-]{20,}\Z")
+#: The words and numbers that a name is made of. In random characters, such pieces are short.
+PIECE = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
+PIECE_LENGTH = 3.5
+#: Files written out within a text.
+INLINE_DATA = re.compile(r"data:[\w/+.;=-]{0,100};base64,[A-Za-z0-9+/=]+", re.A | re.I)
 #: Names of settings may have a prefix that ends in an underscore, as in DB_USER.
 IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:(?:access|account|client|key|user)[_-]?(?:key[_-]?)?id|user(?:name)?|login|account|client)["']?\s{0,3}[:=]\s{0,3}["']?[\w.@-]{3,}""", re.A | re.I)
 ENDPOINT = re.compile(r"""(?<![A-Za-z0-9])(?:host|server|endpoint|bucket)["']?\s{0,3}[:=]\s{0,3}["']?[\w.-]{3,}""", re.A | re.I)
@@ -55,7 +61,7 @@ def credential_spans(text: str | None, scope: int = SCOPE) -> list[tuple[str, in
     for start, end in runs:
         for kind, form, least in (("access", ACCESS, 20), ("hex", HEX, 24)):
             spans += [(kind, *m.span()) for m in form.finditer(text, start, end) if m.end() - m.start() >= least]
-    weak = [(a, b) for a, b in runs if WEAK.match(text, a, b) and not any(x < b and a < y for _, x, y in spans)]
+    weak = [(a, b) for a, b in runs if WEAK.match(text, a, b) and not any(x < b and a < y for _, x, y in spans) and not is_name(text[a:b])]
     if weak:
         identifiers = [m.span() for m in IDENTIFIER.finditer(text)] + [(x, y) for kind, x, y in spans if kind == "access"]
         services, links, addresses = [m.span() for m in ENDPOINT.finditer(text)], [], []
@@ -63,11 +69,18 @@ def credential_spans(text: str | None, scope: int = SCOPE) -> list[tuple[str, in
             addresses.append(m.span(3))
             web = (m[1] or "http").lower().startswith("http") and not m[2] and not SERVICE.match(text, *m.span(3))
             (links if web else services).append(m.span(3))
-        weak = [(a, b) for a, b in weak if not within(a, b, addresses)]
+        data = [m.span() for m in INLINE_DATA.finditer(text)]
+        weak = [(a, b) for a, b in weak if not within(a, b, addresses) and not within(a, b, data)]
         spans += [("linked", a, b) for a, b in near(weak, identifiers + services + near(links, identifiers, scope), scope)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def is_name(run: str) -> bool:
+    """Whether a run of characters is made of words and numbers, not of random characters."""
+    pieces = PIECE.findall(run)
+    return sum(map(len, pieces)) >= PIECE_LENGTH * len(pieces)
+
+
 def within(a: int, b: int, stretches: list[tuple[int, int]]) -> bool:
     """Whether one of the sorted stretches, which don't overlap, holds all from ``a`` to ``b``."""
     k = bisect_left(stretches, (a + 1,)) - 1

@@ -8,6 +8,10 @@ document collides.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 from pyspark.sql import DataFrame, functions as F
 
@@ -108,19 +112,42 @@ NOTICES = (
     ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
     ("GFDL-1.2", "modify this document under the terms of the GNU Free Documentation License, Version 1.2"),
     ("GFDL-1.3", "modify this document under the terms of the GNU Free Documentation License, Version 1.3"),
+    ("Apache-2.0", "the Apache License, Version 2.0"),
+    ("Apache-2.0", "This project is Apache 2.0 licensed"),
+    ("BSD", "under the terms of the BSD license"),
+    ("ISC", "under the terms of the ISC license"),
+    ("MIT", "under the terms of the MIT license"),
+    ("MIT", "This project is MIT licensed"),
+    ("MIT", "Dual licensed under the MIT"),
+    *((f"{name}-{n}.0", f"under the GNU {name} v{n}") for name, n in (("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3))),
     *gnu_notices(),
     *creative_commons_notices(),
 )
 
 
+#: A tag that names licenses by their identifiers, joined by AND, OR and WITH.
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() \t-]{1,300})")
+EXCEPTION = re.compile(r"\bWITH\s+[A-Za-z0-9.+-]+")
+
+
+def tagged(text: str | None) -> Iterator[tuple[str, int, int]]:
+    """Licenses that tags in a text name, each with the tag's place in words."""
+    for m in TAG.finditer(text or "") if text and "SPDX" in text else ():
+        names = re.split(r"\s(?:AND|OR)\s", EXCEPTION.sub("", m[1]))
+        start = len(words(text[: m.start()]))
+        for name in names:
+            if name := next(iter(re.findall(r"[A-Za-z0-9.+-]*[A-Za-z0-9+]", name)), ""):
+                yield name.removesuffix("-only").removesuffix("-or-later"), start, start + len(words(m[0]))
+
+
 def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``licenses`` (sorted names) and ``notices`` (where each stands, in words from
     ``start`` to before ``end``) of each row.
 
     A notice counts where at least ``similarity`` of its shingles of five words
     stand together. Of notices found at overlapping places the one with the
-    larger share counts, then the longer. Null texts and texts of fewer than
-    five words have none.
+    larger share counts, then the longer. Tags like ``SPDX-License-Identifier: MIT``
+    count as they are. Null texts have none.
     """
     return add_columns(
         docs, "text", Finder(notices, similarity), "licenses array<string>, notices array<struct<kind:string,start:int,end:int>>", ["doc_id"]
@@ -190,28 +217,43 @@ class Finder:
                 bands[level] = []
         found: list[list] = [[] for _ in texts]
         for notice, at in places.items():
-            for start, end, share in self.verified(ids, sorted(at), notice):
+            for start, end, share in self.verified(ids, starts, sorted(at), notice):
                 doc = int(np.searchsorted(starts, start, "right")) - 1
                 found[doc].append((-share, start - end, start - int(starts[doc]), end - int(starts[doc]), self.names[notice]))
-        rows = [self.best(f) for f in found]
+        rows = [self.best(f) + [{"kind": k, "start": a, "end": b} for k, a, b in tagged(t)] for f, t in zip(found, texts)]
         return {"licenses": [sorted({r["kind"] for r in row}) for row in rows], "notices": rows}
 
-    def verified(self, ids: np.ndarray, places: list[int], notice: int):
-        """Stretches around the places with enough of the notice's shingles."""
-        own, done = self.shingles[notice], -1
+    def verified(self, ids: np.ndarray, starts: np.ndarray, places: list[int], notice: int) -> Iterator[tuple[int, int, float]]:
+        """Stretches around the places, each within one text, with enough of the notice's shingles.
+
+        Places near each other are looked at together.
+        """
+        own = self.shingles[notice]
         reach = len(own) + len(own) // 4
-        for at in places:
-            first = max(at - reach, done)
-            near = ids[max(0, first) : at + 2 * reach + SHINGLE].tolist()
-            hits = [(i, s) for i in range(len(near) - SHINGLE + 1) if (s := tuple(near[i : i + SHINGLE])) in own]
-            for j, (i, _) in enumerate(hits):
-                within = [h for h in hits[j:] if h[0] < i + reach + 1]
-                share = len({s for _, s in within}) / len(own)
-                if share >= self.similarity:
-                    start = max(0, first) + i
-                    done = max(0, first) + within[-1][0] + SHINGLE
-                    yield start, done, share
-                    break
+        texts = np.searchsorted(starts, places, "right")
+        begin = end = 0
+        for at, low, high in zip(places, starts[texts - 1].tolist(), starts[texts].tolist()):
+            if max(low, at - reach) >= end:
+                yield from self.stretches(ids[begin:end].tolist(), begin, own, reach)
+                begin = max(low, at - reach)
+            end = min(high, at + 2 * reach + SHINGLE)
+        yield from self.stretches(ids[begin:end].tolist(), begin, own, reach)
+
+    def stretches(self, near: list[int], offset: int, own: set[tuple], reach: int) -> Iterator[tuple[int, int, float]]:
+        hits = [(i, s) for i in range(len(near) - SHINGLE + 1) if (s := tuple(near[i : i + SHINGLE])) in own]
+        first, held = 0, Counter()
+        for last, (i, shingle) in enumerate(hits):
+            held[shingle] += 1
+            while hits[first][0] < i - reach:
+                held[hits[first][1]] -= 1
+                if not held[hits[first][1]]:
+                    del held[hits[first][1]]
+                first += 1
+            # The best end is where the next hit lies too far on, or adds nothing.
+            whole = last + 1 == len(hits) or hits[last + 1][0] > hits[first][0] + reach
+            if whole and len(held) / len(own) >= self.similarity:
+                yield offset + hits[first][0], offset + i + SHINGLE, len(held) / len(own)
+                first, held = last + 1, Counter()
 
     @staticmethod
     def best(found: list[tuple]) -> list[dict]:
