@@ -32,8 +32,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
     if not configured:
         raise CheckpointDirMissing(
-            f"Set {CHECKPOINT_DIR_KEY} to a folder all executors share; whole-table ranking, "
-            "streams and landed tables keep their state there."
+            f"Set {CHECKPOINT_DIR_KEY} to a folder all executors share; streams, landed tables "
+            "and corpus tools keep their state there."
         )
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
