@@ -122,7 +122,7 @@ NOTICES = (
     *((f"{name}-{n}.0", f"under the GNU {name} v{n}") for name, n in (("GPL", 2), ("GPL", 3), ("LGPL", 3), ("AGPL", 3))),
     *gnu_notices(),
     *creative_commons_notices(),
-)
+)
 
 
 #: A tag that names licenses by their identifiers, joined by AND, OR and WITH.

@@ -133,7 +133,7 @@ def judge_documents(
         score = np.diff(ratio[starts]) / number
         return dict(zip(names, map(pa.array, rows.T.copy()), strict=True)) | {
             "base_failed": pa.array(failed), "score": pa.array(score), "kept": pa.array(~failed & (score >= least_score)),
-        }
+        }
 
     fields = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, score double, kept boolean"
     return add_columns(docs, "text", judge, fields, list(keep))
