@@ -17,7 +17,7 @@ WHOLE = Tokenizer.from_file(PATH)
 PARTS = [
     "a", "the", "ing", " ", "  ", "\n", "\t", "'", "'s", "'ll", "1", "23", ".", "...", "é", "ß", "語", "日本", "한국", "ก้", "😀", "،", "՘",
     "<|endoftext|>", "<|endo", "ftext|>", "　", "\xa0", "aaaaaaaa", "!!!", "    ", "\x1c", "\x00",
-]
+]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=60).map("".join)
 
 ODD = [

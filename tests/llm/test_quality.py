@@ -94,7 +94,7 @@ def test_rules_on_odd_rows(spark, corpus):
         rows = quality_rules.judge_documents(docs, labels).collect()
         assert sorted((r.doc_id or 0, r.n_words, r.base_failed) for r in rows) == [
             (0, 100, False), (1, 0, True), (2, 0, True), (3, 100, False), (3, 100, False), (4, 150, True),
-        ]
+        ]
     assert quality_rules.judge_documents(docs.where("false"), corpus[1]).collect() == []
 
 
