@@ -10,8 +10,8 @@ from trailsync.operators.enrich import JOIN_KEYS, joinable_detail
 from trailsync.schema import EVENT_TIME, SESSION
 from trailsync.sources.tables import read_table
 
-#: With more sessions to look up, most row groups hold one anyway.
-FEW_SESSIONS = 10
+#: With more to look up, most row groups hold one of the sessions anyway.
+FEW_LOOKUPS = 10
 
 
 def parsed_lookups(lookups: DataFrame) -> DataFrame:
@@ -24,14 +24,14 @@ def answer_lookups(lookups: DataFrame, detail: DataFrame) -> DataFrame:
 
     Unreadable or NULL lookups are dropped before the join; the join is an
     ordinary equi-join on both keys, so the planner may broadcast the lookups
-    when they are small and shuffle otherwise. The sessions of up to FEW_SESSIONS
+    when they are small and shuffle otherwise. The sessions of up to FEW_LOOKUPS
     lookups also become a filter of the scan, which then reads the texts only in
     row groups that may hold one of them.
     """
     wanted = parsed_lookups(lookups).where(F.col(SESSION).isNotNull() & F.col(EVENT_TIME).isNotNull())
-    sessions = [r[0] for r in wanted.select(SESSION).distinct().limit(FEW_SESSIONS + 1).collect()]
-    if len(sessions) <= FEW_SESSIONS:
-        detail = detail.where(F.col(SESSION).isin(sessions))
+    first = lookups.select(SESSION).limit(FEW_LOOKUPS + 1).collect()
+    if len(first) <= FEW_LOOKUPS:
+        detail = detail.where(F.col(SESSION).isin([r[0] for r in first if r[0] is not None]))
     records = joinable_detail(detail, extra=("os_user",))
     found = wanted.join(records, JOIN_KEYS)
     return found.select("lookup_id", "os_user", SESSION, EVENT_TIME, "sql_text")
