@@ -38,6 +38,8 @@ from trailsync.sources.json_export import as_json
 from trailsync.sources.tables import read_path, read_table, table_path
 
 PAGE_SIZE = 100
+#: Pages up to this rank are cut from the sorted start of the listing; counting what comes before them would take longer.
+COUNTED_FROM = 10_000
 
 # Answered page requests: the request, then its page of the listing.
 SERVED_SCHEMA = T.StructType(
@@ -103,7 +105,7 @@ def listing_page(
         # Each event has a joined row at least, so none before this hour can be on the page.
         bound = time_bound(trail, last)
         trail, detail = at_or_after(trail, bound), detail.where(F.col(EVENT_TIME) >= bound)
-        if first > 1:
+        if first > COUNTED_FROM:
             index = listing_index(joined_counts(trail, detail), size)
     if index is not None:
         found = hours_of(index, first, last)
