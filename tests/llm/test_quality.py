@@ -86,6 +86,13 @@ def test_all_trusted_documents_count(spark):
     assert (count.raw, count.trusted) == (150_000, 150_000)
 
 
+def test_likely_rows_hold_all_trusted_and_few_others(spark):
+    docs = spark.range(-20_000, 20_000).selectExpr("id AS doc_id").union(spark.sql("SELECT CAST(NULL AS LONG)"))
+    found = [r.doc_id for r in quality_rules.likely_rows(docs, docs.where("doc_id % 10 = 0")).collect()]
+    assert {i for i in range(-20_000, 20_000) if i % 10 == 0} <= set(found)
+    assert len(found) == len(set(found)) < 4_040
+
+
 def test_rules_on_odd_rows(spark, corpus):
     rng = random.Random(1)
     text = prose(rng, 100)

@@ -22,8 +22,12 @@ from trailsync.llm.columns import add_columns, slices
 #: Bytes of an n-gram, and the hash buckets that n-grams are counted in.
 NGRAM = 4
 BUCKETS = 1 << 16
+#: Buckets whose counts travel together.
+SPAN = 1 << 10
 #: N-grams expected in trusted text that count before the counts themselves do.
 PRIOR = 20.0
+#: Bits that tell most other documents from trusted ones before any are shuffled; 16 MB.
+FILTER_BITS = 1 << 27
 #: Documents that trusted text makes less likely than this per n-gram, in natural logarithms, are dropped.
 LEAST_SCORE = -0.5
 
@@ -45,25 +49,46 @@ def buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return found, starts
 
 
+def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` may be in ``ids``: all that are, and few others.
+
+    A Bloom filter of one hash. Its bits take ``FILTER_BITS`` / 8 bytes however many ids there are.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    bits = ids.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    place = F.bitmap_bit_position(slot)
+    octet = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    there = (F.bitmap_bucket_number(slot) == F.col("part")) & (F.getbit(octet, (place % 8).cast("int")) == 1)
+    return docs.join(F.broadcast(bits), there, "left_semi")
+
+
 def count_ngrams(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``bucket``, ``raw`` and ``trusted``: how often n-grams occur in all of ``docs``, and in
-    those whose ``doc_id`` is in ``trusted``. Each task adds up its own documents first.
-    Rows are dealt by ``doc_id``, so no task holds all trusted ones."""
-    marked = docs.select("doc_id", "text").join(trusted.select("doc_id", F.lit(True).alias("is_trusted")).hint("shuffle_hash"), "doc_id", "left")
+    those whose ``doc_id`` is in ``trusted``. Each task adds up its own documents and hands on
+    one array for each span of buckets. Only rows that may be trusted are dealt by
+    ``doc_id`` to tell which are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS + 1), np.int64)
+        total = np.zeros(BUCKETS + 1, np.int64)
         for batch in batches:
             for part in slices(batch, "text"):
-                found, starts = buckets(part["text"].to_pylist())
-                total[0] += np.bincount(found, minlength=BUCKETS + 1)
-                good = np.repeat(part["is_trusted"].is_valid().to_numpy(zero_copy_only=False), np.diff(starts))
-                total[1] += np.bincount(found[good], minlength=BUCKETS + 1)
-        there = np.flatnonzero(total[0, :-1])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (there, total[0, there], total[1, there])], names=["bucket", "raw", "trusted"])
+                total += np.bincount(buckets(part["text"].to_pylist())[0], minlength=BUCKETS + 1)
+        rows = total[:-1].reshape(-1, SPAN)
+        there = np.flatnonzero(rows.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(there), pa.array([rows[k].tobytes() for k in there], pa.binary())], names=["span", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((2, BUCKETS // SPAN, SPAN), np.int64)
+        for batch in batches:
+            for row in batch.to_pylist():
+                total[int(row["trusted"]), row["span"]] += np.frombuffer(row["counts"], np.int64)
+        raw, good = total.reshape(2, -1)
+        there = np.flatnonzero(raw)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (there, raw[there], good[there])], names=["bucket", "raw", "trusted"])
 
-    counted = marked.select("text", "is_trusted").mapInArrow(count, "bucket long, raw long, trusted long")
-    return counted.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
+    good = likely_rows(docs.select("doc_id", "text"), trusted).join(trusted.hint("shuffle_hash"), "doc_id", "left_semi")
+    counted = [rows.select("text").mapInArrow(count, "span long, counts binary").withColumn("trusted", F.lit(t)) for t, rows in enumerate((docs, good))]
+    return counted[0].union(counted[1]).repartition("span").mapInArrow(add_up, "bucket long, raw long, trusted long")
 
 
 def likelihood_ratios(counts: DataFrame) -> np.ndarray:
@@ -72,7 +97,7 @@ def likelihood_ratios(counts: DataFrame) -> np.ndarray:
     The result has one number a bucket, however large the corpus is.
     """
     table = np.zeros((2, BUCKETS + 1))
-    for bucket, raw, trusted in counts.toLocalIterator():
+    for bucket, raw, trusted in counts.collect():
         table[:, bucket] = raw, trusted
     raw, trusted = table
     expected = raw * (trusted.sum() / max(1.0, raw.sum()))
