@@ -19,12 +19,12 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailsync.plans import detail, ingest, listing, lookups, replica, replication, security, trail
+from trailsync.plans import detail, ingest, integrity, listing, lookups, replica, replication, security, trail
 from trailsync.plans.replication import store
 from trailsync.session import checkpoint_folder
 from trailsync.streaming import jobs as stream_jobs
 
-_MODULES = (listing, replication, replica, detail, trail, lookups, ingest, security, stream_jobs)
+_MODULES = (listing, replication, replica, detail, trail, lookups, ingest, security, integrity, stream_jobs)
 # Table readers that take (spark, folder) but are not jobs.
 _HELPERS = {"trail_of", "detail_of"}
 
