@@ -74,7 +74,8 @@ def listing(trail: DataFrame, detail: DataFrame, first: int = 1, last: int | Non
     joined = enrich.attach_sql_text(trail, detail)
     if last is None:
         return rank_all(joined, joined_order(joined)).where(F.col("rn") >= first)
-    return rank_range(joined, joined_order(joined), first, last)
+    rank = rank_first if last <= COUNTED_FROM else rank_range
+    return rank(joined, joined_order(joined), first, last)
 
 
 def listing_length(trail: DataFrame, detail: DataFrame) -> int:
