@@ -181,13 +181,14 @@ def sorted_turns(turns: DataFrame) -> DataFrame:
     bare = F.rtrim("text", F.lit(WHITE))
     fault = (
         F.when(bare == "", BLANK)
-        .when(again > 1, DUPLICATE)
+        .when(F.col("again") > 1, DUPLICATE)
         .when(~F.right(bare, F.lit(1)).isin(".", "!", "?"), TRUNCATED)
         .otherwise(FINE)
     )
     return (
-        rows.withColumn("fault", fault)
-        .sortWithinPartitions("conversation", "turn", "role", "text")
+        rows.withColumn("again", again)
+        .withColumn("fault", fault)
+        .sortWithinPartitions("conversation", "turn", "role", "text", "again")  # of equal rows the first one is no duplicate
         .select("conversation", F.coalesce("turn", F.lit(0)).cast("long").alias("turn"), F.col("turn").isNotNull().alias("has_turn"), "role", "text", "lost", "fault")
     )
 
