@@ -8,7 +8,7 @@ import re
 import pytest
 
 from audit_tables import assert_same_rows, duck_for, rows_of, sql_rows, tables_dir
-from trailsync.plans import detail, ingest, integrity, listing, lookups, replica, replication, trail
+from trailsync.plans import detail, ingest, integrity, listing, lookups, replica, replication, security, trail
 
 UUID = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
 
@@ -71,6 +71,8 @@ CASES = {
     "latest_record": (replica.latest_record, replica.LATEST_RECORD_SQL),
     "dedupe_replica_append": (replica.dedupe_replica_append, replica.DEDUPE_REPLICA_APPEND_SQL),
     "replica_append_missing": (replica.replica_append_missing, replica.REPLICA_APPEND_MISSING_SQL),
+    "failed_logon_runs": (security.failed_logon_runs, security.FAILED_LOGON_RUNS_SQL),
+    "session_owner_changes": (security.session_owner_changes, security.SESSION_OWNER_CHANGES_SQL),
     "session_gaps": (integrity.session_gaps, integrity.SESSION_GAPS_SQL),
     "changed_sql_text": (integrity.changed_sql_text, integrity.CHANGED_SQL_TEXT_SQL),
     "clean_sql_text": (detail.clean_sql_text, detail.CLEAN_SQL_TEXT_SQL),

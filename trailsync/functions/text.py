@@ -49,6 +49,11 @@ def clean_sql_text(col: Column | str) -> Column:
     return strip_after_unlock(replace_nul(col))
 
 
+def ignoring_case(col: Column | str) -> Column:
+    """Text in lower case, by Unicode's default mapping of single characters: no locale, and a final sigma is no letter of its own."""
+    return F.lower(F.translate(_c(col), "Σ", "σ"))
+
+
 def char_length(col: Column | str) -> Column:
     """Length in Unicode code points."""
     return F.char_length(_c(col))

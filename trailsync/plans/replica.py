@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from trailsync.functions.text import clean_sql_text, truncate_text
+from trailsync.functions.text import clean_sql_text, ignoring_case, truncate_text
 from trailsync.operators.dedup import keep_unseen
 from trailsync.operators.layout import append_layout
 from trailsync.operators.ordering import JOINED_LEADING, order_of
@@ -33,13 +33,11 @@ from trailsync.sources.tables import ensure_table, overwrite, read_path, read_ta
 def distinct_values(df: DataFrame, column: str, ignore_case: bool = False) -> DataFrame:
     """Distinct values of one column, NULL forming one row.
 
-    Comparison is binary. ``ignore_case`` lower-cases first (Unicode default
-    case mapping, one character at a time, no locale; so a final sigma is
-    no letter of its own) and returns the
+    Comparison is binary. ``ignore_case`` lower-cases first and returns the
     lower-cased values. A partial aggregate runs before the shuffle, so a
     value held by most rows still costs one row per task.
     """
-    c = F.lower(F.translate(column, "Σ", "σ")) if ignore_case else F.col(column)
+    c = ignoring_case(column) if ignore_case else F.col(column)
     return df.select(c.alias(column)).distinct()
 
 
