@@ -22,7 +22,6 @@ from trailsync.streaming.replication import (
     NEWER_POLICY,
     SESSION_POLICY,
     current_page,
-    published_pages,
     run_to_end,
     start_latest_page,
     start_sync,
@@ -91,9 +90,6 @@ def test_session_stream_law(spark, tables, arrivals):
     assert uuids.join(replica.select("uuid"), "uuid", "left_semi").count() == 0
 
 
-BATCH_COL = "batch_id"
-
-
 def test_instant_stream_law(spark, tables, arrivals):
     folder, trail, detail = tables
     replica = spark.read.parquet(f"{folder}/replica_keyed.parquet")
@@ -152,7 +148,8 @@ def test_latest_page_stream_equals_batch_page(spark, tables, arrivals):
     expected = listing_page(trail, detail, 1)
     assert page.count() == 100
     assert page.exceptAll(expected).count() == 0
-    assert published_pages(spark, f"{work}/pages").select(BATCH_COL).distinct().count() == 2  # older pages went
+    table = VersionedTable(spark, f"{work}/pages").version()
+    assert table.number == PARTS and len(table.parts) == 1  # each micro-batch published a page in place of the last one
 
 
 def test_distinct_users_and_landing(spark, tables, arrivals):

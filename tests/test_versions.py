@@ -61,6 +61,7 @@ def test_many_small_parts_become_few_and_replaced_ones_go_in_time(spark, monkeyp
     assert keys(table.read()) == sorted(map(str, range(20)))
     parts = table.version().parts
     assert len(parts) <= 2 * versions.MERGE_AT
+    assert len([n for n in os.listdir(f"{table.path}/versions") if n.endswith(".json") and n[0] != "."]) == 1
     assert len(os.listdir(f"{table.path}/parts")) == len(parts)
 
 

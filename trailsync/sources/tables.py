@@ -156,11 +156,6 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (), option
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df`` (idempotent batch writes)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
-
-
 def replace_from_self(df: DataFrame, path: str) -> str:
     """Replace a table with rows computed from that same table.
 

@@ -30,7 +30,7 @@ NO_KEY = -1
 FILE_BYTES = 128 << 20
 #: So many parts of similar size become one.
 MERGE_AT = 8
-#: A writer removes parts that it replaced itself after this many seconds, when no reader should need them any more.
+#: A writer removes parts and versions that it replaced itself after this many seconds, when no reader should need them any more.
 KEEP_SECONDS = 24 * 3600
 
 
@@ -153,15 +153,16 @@ class VersionedTable:
         out.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise RuntimeError(f"{self.path} has another writer: version {new.number} is there already")
-        self._remove_replaced({p.folder for p in old.parts} - {p.folder for p in parts})
+        self._made.add(f"versions/{target.getName()}")
+        self._remove_replaced({p.folder for p in old.parts} - {p.folder for p in parts} | {f"versions/{old.number:012d}.json"})
 
-    def _remove_replaced(self, folders: set[str]) -> None:
-        """Remove parts that this writer made and replaced long enough ago."""
+    def _remove_replaced(self, names: set[str]) -> None:
+        """Remove parts and versions that this writer made and replaced long enough ago."""
         now = time.monotonic()
-        self._replaced += [(now, f) for f in folders & self._made]
-        for since, folder in self._replaced:
+        self._replaced += [(now, name) for name in names & self._made]
+        for since, name in self._replaced:
             if now - since >= KEEP_SECONDS:
-                self._files.delete(self._at(f"{self.path}/{folder}"), True)
+                self._files.delete(self._at(f"{self.path}/{name}"), True)
         self._replaced = [(since, f) for since, f in self._replaced if now - since < KEEP_SECONDS]
 
 

@@ -2,8 +2,8 @@
 
 Landing writes through Spark's file sink, whose commit log makes every
 micro-batch visible exactly once, across restarts, to readers of the target
-folder. The running list of users writes each micro-batch's new users into
-its own partition, which a replayed micro-batch replaces.
+folder. The running list of users is a table with versions, which knows the
+micro-batches that it holds, so a replayed one adds nothing.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from trailsync.plans.ingest import EVENT_DATE, LANDED_TRAIL_SCHEMA, with_event_date
 from trailsync.operators.dedup import keep_unseen
-from trailsync.sources.tables import overwrite_partitions
-from trailsync.streaming.replication import BATCH, trail_stream
+from trailsync.plans.ingest import EVENT_DATE, LANDED_TRAIL_SCHEMA, with_event_date
+from trailsync.sources.versions import VersionedTable, create
+from trailsync.streaming.replication import each_batch, trail_stream
+
+USERS_SCHEMA = T.StructType([T.StructField("os_username", T.StringType())])
 
 
 def start_landing(
@@ -58,34 +60,19 @@ def start_distinct_users(
 
     Each micro-batch takes its distinct users with a partial aggregate before
     any shuffle, so a user behind a third of all events still costs one row
-    per task, then stores the users not stored before (NULL is one value,
-    comparison exact) in the micro-batch's own ``batch_id`` partition, which a
-    replay replaces.
+    per task, and adds the users not stored before (NULL is one value,
+    comparison exact) to the table at ``target``, which merges small files.
     """
-    _prepare_users(spark, target)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        seen = users_table(spark, target).where(F.col(BATCH) != batch_id)
-        users = batch.select("os_username").distinct()
-        new = keep_unseen(users, F.col("os_username"), seen, F.col("os_username"), null_safe=True)
-        overwrite_partitions(new.withColumn(BATCH, F.lit(batch_id).cast("long")), target, [BATCH])
-
-    stream = trail_stream(spark, source, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
-
-
-_USERS_SCHEMA = T.StructType([T.StructField("os_username", T.StringType()), T.StructField(BATCH, T.LongType())])
-
-
-def _prepare_users(spark: SparkSession, target: str) -> None:
-    spark.createDataFrame([], _USERS_SCHEMA).write.mode("ignore").partitionBy(BATCH).parquet(target)
+    table = create(spark.createDataFrame([], USERS_SCHEMA), target)
+    user = F.col("os_username")
 
+    def work(batch: DataFrame, name: tuple[str, int]) -> None:
+        if not table.has(name):
+            table.append(keep_unseen(batch.select(user).distinct(), user, table.read(), user, null_safe=True), name)
 
-def users_table(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(_USERS_SCHEMA).parquet(target)
+    return each_batch(trail_stream(spark, source, files_per_trigger), checkpoint, work, trigger)
 
 
 def users_seen(spark: SparkSession, target: str) -> DataFrame:
     """Every distinct OS user the stream has seen."""
-    return users_table(spark, target).select("os_username")
+    return VersionedTable(spark, target).read()

@@ -30,18 +30,14 @@ from trailsync.schema import (
     APPEND_REPLICA_SCHEMA,
     EVENT_TIME,
     KEYED_REPLICA_SCHEMA,
-    PAGE_COLUMNS,
     SESSION,
     SQL_TEXT,
     TRAIL_COLUMNS,
     TRAIL_SCHEMA,
 )
-from trailsync.sources.tables import check_schema, overwrite_partitions
+from trailsync.sources.tables import check_schema
 from trailsync.sources.versions import VersionedTable, create, stream_name
 
-BATCH = "batch_id"
-SLOT = "slot"
-
 SESSION_POLICY = "session"
 INSTANT_POLICY = "instant"
 APPEND_POLICY = "append"
@@ -55,13 +51,7 @@ LAYOUTS = {
 }
 
 PAGE_SCHEMA = T.StructType(
-    [
-        *TRAIL_SCHEMA.fields,
-        T.StructField(SQL_TEXT, T.StringType()),
-        *(T.StructField(c, T.IntegerType()) for c in ("rn", "rnum")),
-        T.StructField(BATCH, T.LongType()),
-        T.StructField(SLOT, T.IntegerType()),
-    ]
+    [*TRAIL_SCHEMA.fields, T.StructField(SQL_TEXT, T.StringType()), *(T.StructField(c, T.IntegerType()) for c in ("rn", "rnum"))]
 )
 
 #: Rows that don't fit the replica's columns, with the names of those columns.
@@ -191,40 +181,28 @@ def start_latest_page(
 
     The top ``size`` rows of everything seen is the top ``size`` of the last
     page and the new micro-batch, so the state is one page, whatever the
-    arrival order or lateness. Micro-batches publish their pages in two slots by
-    turns: the page before stays while the new one is written, older ones go.
+    arrival order or lateness. Each page is a version of the table at ``target``.
     """
-    spark.createDataFrame([], PAGE_SCHEMA).write.mode("ignore").partitionBy(SLOT).parquet(target)
+    table = create(spark.createDataFrame([], PAGE_SCHEMA), target)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def work(batch: DataFrame, name: tuple[str, int]) -> None:
+        if table.has(name):
+            return
         bound = time_bound(batch, size)
         fresh = batch.where(F.col(EVENT_TIME).isNull() | (F.col(EVENT_TIME) >= bound))
         joined = attach_sql_text(fresh, detail().where(F.col(EVENT_TIME) >= bound))
-        pages = published_pages(spark, target)
-        last_id = pages.where(F.col(BATCH) < batch_id).agg(F.max(BATCH)).scalar()
-        previous = pages.where(F.col(BATCH) == last_id).select(*TRAIL_COLUMNS, SQL_TEXT)
-        seen = joined.unionByName(previous)
+        seen = joined.unionByName(table.read().select(*TRAIL_COLUMNS, SQL_TEXT))
         order = joined_order(seen)
         # One page is small enough to be numbered by one task.
         page = seen.orderBy(*order).limit(size).withColumn("rn", F.row_number().over(Window.orderBy(*order)))
-        page = page.select(*PAGE_COLUMNS[:-1], F.col("rn").alias("rnum"), F.lit(batch_id).cast("long").alias(BATCH))
-        overwrite_partitions(page.withColumn(SLOT, F.lit(batch_id % 2)), target, [SLOT])
+        table.replace(page.withColumn("rnum", F.col("rn")), batch=name)
 
-    stream = trail_stream(spark, source, files_per_trigger)
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
-
-
-def published_pages(spark: SparkSession, target: str) -> DataFrame:
-    """The last two pages, each with the ``batch_id`` that published it."""
-    return spark.read.schema(PAGE_SCHEMA).parquet(target)
+    return each_batch(trail_stream(spark, source, files_per_trigger), checkpoint, work, trigger)
 
 
 def current_page(spark: SparkSession, target: str) -> DataFrame:
     """The page published by the newest micro-batch."""
-    pages = published_pages(spark, target)
-    newest = pages.agg(F.max(BATCH)).scalar()
-    return pages.where(F.col(BATCH) == newest).select(*PAGE_COLUMNS)
+    return VersionedTable(spark, target).read()
 
 
 def run_to_end(query: StreamingQuery) -> None:
