@@ -98,6 +98,22 @@ def test_reading_on_neither_repeats_nor_skips(spark, folder):
         last = read[-1]
 
 
+def test_reading_on_shuffles_little(spark, folder, capsys):
+    trail, detail = read_table(spark, folder, "audit_trail"), read_table(spark, folder, "audit_detail")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as with large tables
+    try:
+        listing.read_on(trail, detail).explain("formatted")
+        steps = capsys.readouterr().out.split("\n\n")
+        whole = [s for s in steps if ") Exchange\n" in s and "userhost#" in s]
+        assert len(whole) == 2  # for the join and for the ranks
+        listing.read_on(trail, detail, size=70).explain("formatted")
+        assert "Subquery" in capsys.readouterr().out  # the bound on the hours that are read
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_position_counts_rows_equal_to_the_last(spark, folder):
     detail = read_table(spark, folder, "audit_detail")
     one = read_table(spark, folder, "audit_trail").where("sessionid is null").limit(1).collect()

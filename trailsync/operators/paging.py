@@ -1,10 +1,9 @@
 """Ranks and pages.
 
-A row's rank in a newest-first order is the number of rows in earlier groups
-plus its place in its own group, where a group shares the event time and the
-entry number, with which the order begins. Counting groups reads two columns,
-and numbering rows within groups needs no task to hold more than one group, so
-whole tables are ranked without a global sort and without stored copies.
+A row's rank in a newest-first order is the number of newer rows plus its place
+among the rows of its own event time. Counting the rows of each time reads few
+columns, and whole rows are dealt out by their time once, so whole tables are
+ranked without a global sort and without stored copies.
 
 A page needs only the hours that it lies in. Counts of rows per hour tell which
 these are and how many rows come before them; the bounds reach the scans as
@@ -20,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailsync.functions.time import NO_MARK, ntz_literal
-from trailsync.operators.ordering import entry_number
 from trailsync.schema import EVENT_TIME
 
 _PLACE = "_place"
@@ -29,23 +27,22 @@ _PLACE = "_place"
 def rank_all(df: DataFrame, order: Sequence[Column], name: str = "rn") -> DataFrame:
     """Every row with its 1-based rank in ``order``, as a bigint column.
 
-    ``order`` begins with the event time, newest first and NULL before all, and
-    the entry number, highest first and NULL last.
+    ``order`` begins with the event time, newest first and NULL before all.
+    Whole rows are shuffled once, by their event time.
     """
-    keys = {"_time": F.col(EVENT_TIME), "_entry": entry_number()}
-    groups = df.groupBy(*(c.alias(k) for k, c in keys.items())).agg(F.count(F.lit(1)).alias("_n"))
-    groups = groups.withColumn("_hour", _hour_number(F.col("_time")))
-    newest = F.col("_hour").desc_nulls_first()
+    times = df.groupBy(F.col(EVENT_TIME).alias("_time")).agg(F.count(F.lit(1)).alias("_n"))
+    times = times.withColumn("_hour", _hour_number(F.col("_time")))
     # One row per hour of data: bounded by the time span, not by the row count.
-    hours = groups.groupBy("_hour").agg(F.sum("_n").alias("_n")).select(
-        F.col("_hour").alias("_of_hour"), _sum_before(Window.orderBy(newest)).alias("_newer")
+    hours = times.groupBy("_hour").agg(F.sum("_n").alias("_n")).select(
+        F.col("_hour").alias("_of_hour"), _sum_before(Window.orderBy(F.col("_hour").desc_nulls_first())).alias("_newer")
     )
-    in_hour = Window.partitionBy("_hour").orderBy(F.col("_time").desc_nulls_first(), F.col("_entry").desc_nulls_last())
-    starts = groups.withColumn("_start", _sum_before(in_hour)).join(hours, F.col("_hour").eqNullSafe(F.col("_of_hour")))
-    starts = starts.select(*keys, (F.col("_start") + F.col("_newer")).alias("_start"))
-    placed = df.withColumn(_PLACE, F.row_number().over(Window.partitionBy(*keys.values()).orderBy(*order)))
-    same = keys["_time"].eqNullSafe(F.col("_time")) & keys["_entry"].eqNullSafe(F.col("_entry"))
-    return placed.join(starts, same).withColumn(name, F.col("_start") + F.col(_PLACE)).drop(_PLACE, "_start", *keys)
+    in_hour = Window.partitionBy("_hour").orderBy(F.col("_time").desc())
+    starts = times.withColumn("_start", _sum_before(in_hour)).join(hours, F.col("_hour") == F.col("_of_hour"))
+    starts = starts.select("_time", (F.col("_start") + F.col("_newer")).alias("_start"))
+    placed = df.withColumn(_PLACE, F.row_number().over(Window.partitionBy(EVENT_TIME).orderBy(*order)))
+    # Nothing comes before the rows without a time, which find no start.
+    ranked = placed.join(starts, F.col(EVENT_TIME) == F.col("_time"), "left")
+    return ranked.withColumn(name, F.coalesce("_start", F.lit(0)) + F.col(_PLACE)).drop(_PLACE, "_start", "_time")
 
 
 def _sum_before(window) -> Column:

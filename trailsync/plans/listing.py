@@ -134,14 +134,22 @@ def read_on(trail: DataFrame, detail: DataFrame, after: Position | None = None,
     A position is a place in ORDER, not a page number, so events that arrive
     meanwhile shift nothing: newer ones are left out, older ones follow in turn.
     """
-    skip = 0
+    skip, older, time = 0, trail, F.col(EVENT_TIME)
     if after is not None:
-        skip, time = after.copies, after.row[EVENT_TIME]
-        if time is not None:
-            trail, detail = (t.where(F.col(EVENT_TIME) <= ntz_literal(time)) for t in (trail, detail))
+        last = after.row[EVENT_TIME]
+        if last is None:
+            same, older = time.isNull(), trail.where(time.isNotNull())
+        else:
+            same, older = time == ntz_literal(last), trail.where(time < ntz_literal(last))
+            trail, detail = (t.where(time <= ntz_literal(last)) for t in (trail, detail))
+        # Only rows of the position's own time need a look at where they stand to it.
+        beside = enrich.attach_sql_text(trail.where(same), detail.where(same))
+        skip = after.copies + beside.where(key_of(beside.columns) < order_key(_literals(after.row))).count()
+    if size is not None:
+        # Each older event has a joined row at least, so the next rows lie in the hours that hold ``size`` of them.
+        bound = time_bound(older, size)
+        trail, detail = at_or_after(trail, bound), detail.where(time >= bound)
     joined = enrich.attach_sql_text(trail, detail)
-    if after is not None:
-        joined = joined.where(key_of(joined.columns) >= order_key(_literals(after.row)))
     order = joined_order(joined)
     if size is None:
         rows = rank_all(joined, order, "rnum").where(F.col("rnum") > skip)
@@ -207,7 +215,8 @@ def read_listing_onward(spark: SparkSession, folder: str, size: int = PAGE_SIZE)
         arrived = spark.read.parquet(*(table_path(folder, f"trail_file_{n}") for n in range(1, number + 1)))
         path = f"{reads}/read_no={number}"
         read_on(arrived, detail_of(spark, folder), position, size if number < 4 else None).write.parquet(path)
-        position = position_after(spark.read.parquet(path), position)
+        if number < 4:
+            position = position_after(spark.read.parquet(path), position)
     return spark.read.parquet(reads).select("read_no", *TRAIL_COLUMNS, SQL_TEXT, "rnum")
 
 
