@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -16,7 +17,7 @@ from trailsync.operators.enrich import attach_sql_text
 from trailsync.operators.hours import listing_index
 from trailsync.operators.ordering import joined_order, key_of
 from trailsync.plans import listing
-from trailsync.schema import SQL_TEXT, TRAIL_COLUMNS
+from trailsync.schema import SQL_TEXT, TRAIL_COLUMNS, TRAIL_SCHEMA
 from trailsync.sources.tables import read_table
 from trailsync.sources.versions import VersionedTable
 from trailsync.streaming import jobs, late_text
@@ -150,3 +151,24 @@ def test_late_text_is_attached_within_the_delay(spark, folder):
       ON t.sessionid = d.sessionid AND t.event_timestamp = d.event_timestamp AND minute(d.event_timestamp) < 50"""
     assert_same_rows(rows_of(found), sql_rows(duck_for(folder), sql)[0])
     assert late_text.finished(spark, f"{work}/tables").count() == found.count()
+
+
+def test_events_wait_in_their_files(spark, tmp_path):
+    """Neither events nor records are copied to wait, and only files of the time asked for are read."""
+    row = lambda schema, **values: tuple(values.get(f.name) for f in schema)
+    expected = set()
+    for day in range(1, 5):  # made-up events, ten a day, the last of them without a time
+        times = [dt.datetime(2026, 3, day, hour) for hour in range(9)] + [None]
+        events = [row(TRAIL_SCHEMA, sessionid=f"{day}", event_timestamp=t) for t in times]
+        records = [row(late_text.RECORD_SCHEMA, sessionid=f"{day}", event_timestamp=t, sql_text=f"SELECT {t}", arrived_at=t) for t in times[::2]]
+        for name, rows, schema in (("trail", events, TRAIL_SCHEMA), ("records", records, late_text.RECORD_SCHEMA)):
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{tmp_path}/{name}/day {day}%20[a]")
+        run_to_end(late_text.start_late_text(spark, f"{tmp_path}/trail/*", f"{tmp_path}/records/*", f"{tmp_path}/tables", f"{tmp_path}/checkpoint"))
+        expected |= {(f"{day}", t, f"SELECT {t}" if t in times[::2] else None) for t in times}
+    tables = {n: VersionedTable(spark, f"{tmp_path}/tables/{n}").read().count() for n in os.listdir(f"{tmp_path}/tables")}
+    assert sum(tables.values()) - tables["stored"] == 8  # one row for each file
+    since, until = dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 3)
+    wanted = late_text.LateTextTables(spark, f"{tmp_path}/tables", 24).rows(late_text.RECORD_SCHEMA, F.lit(True), since, until)
+    assert len(wanted.inputFiles()) == 1 and wanted.count() == 5
+    found = [(r.sessionid, r.event_timestamp, r.sql_text) for r in late_text.finished(spark, f"{tmp_path}/tables").collect()]
+    assert len(found) == 40 and set(found) == expected

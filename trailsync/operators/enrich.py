@@ -22,13 +22,15 @@ def joinable_detail(detail: DataFrame, limit: int = SQL_TEXT_LIMIT, extra: tuple
     )
 
 
-def attach_sql_text(trail: DataFrame, detail: DataFrame, limit: int = SQL_TEXT_LIMIT) -> DataFrame:
+def attach_sql_text(trail: DataFrame, detail: DataFrame, limit: int = SQL_TEXT_LIMIT, *, by_time: bool = False) -> DataFrame:
     """Left equi-join of events to detail records on (sessionid, event_timestamp).
 
     Every trail row survives, repeats included; k matching records give k rows
     and no match gives one row with NULL ``sql_text``. The hot session spreads
-    over partitions because the join hashes both keys together.
+    over partitions because the join hashes both keys together. With ``by_time``
+    a join that sorts compares times first. That is faster, as they tell nearly
+    all rows apart, but rows of a session no longer lie together in the result.
     """
     events = trail.select(*TRAIL_COLUMNS)
-    joined = events.join(joinable_detail(detail, limit), JOIN_KEYS, "left")
+    joined = events.join(joinable_detail(detail, limit), JOIN_KEYS[::-1] if by_time else JOIN_KEYS, "left")
     return joined.select(*TRAIL_COLUMNS, SQL_TEXT)
